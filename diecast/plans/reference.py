@@ -1,0 +1,47 @@
+"""Plain-SQL statements of what each report returns, for cross-checking.
+
+Each ``sql/<report>.sql`` states a report with its default parameters in
+ordinary SQL over views named after the eight tables (``offices``,
+``customer_orders``, ...). Text is compared as ``lower(strip_accents(x))``.
+They are written independently of the Spark plans so that running them
+on another engine checks the plans.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+from diecast.plans import REPORTS
+
+
+def reference_sql(name: str) -> str:
+    """The SQL text stating report ``name`` with its default parameters."""
+    return resources.files("diecast.plans").joinpath("sql", f"{name}.sql").read_text()
+
+
+def reference_names() -> list[str]:
+    """Reports that have a SQL statement."""
+    folder = resources.files("diecast.plans").joinpath("sql")
+    return sorted(p.name[: -len(".sql")] for p in folder.iterdir() if p.name.endswith(".sql"))
+
+
+def _strip_order(sql: str) -> str:
+    """The statement without its final ORDER BY, so it can be nested."""
+    lines = sql.rstrip().splitlines()
+    for i in range(len(lines) - 1, -1, -1):
+        if lines[i].lstrip().upper().startswith("ORDER BY"):
+            return "\n".join(lines[:i])
+    return "\n".join(lines)
+
+
+def _run_all_reports_sql() -> str:
+    parts = [
+        f"SELECT '{name}' AS report, "
+        f"(SELECT count(*) FROM ({_strip_order(reference_sql(name))}\n) t) AS row_count"
+        for name in REPORTS
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+# Rows written per report by a run of all twenty-five with default parameters.
+RUN_ALL_REPORTS_SQL = _run_all_reports_sql()

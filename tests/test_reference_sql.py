@@ -1,0 +1,42 @@
+"""Every report equals its plain-SQL statement, run on DuckDB, on real tables.
+
+Checked on the sf0.01 tables and on the odd tables (NULLs, repeated rows and
+repeated keys); row order is compared separately in the edge-case tests.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import pytest
+
+from diecast import plans
+from diecast.plans.reference import reference_sql
+from diecast.sources.tables import load_tables
+from tests.helpers import bag, duckdb_rows, duckdb_views, rows_of
+
+BATCH_REPORTS = {
+    **plans.REPORTS,
+    "orders_by_month_in_year": plans.orders_by_month_in_year,
+    "office_city_summary": plans.office_city_summary,
+    "validate_sales_tables": plans.validate_sales_tables,
+    "orphan_references": plans.orphan_references,
+}
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def table_set(request, spark, data_root):
+    folder = f"{data_root}/{request.param}"
+    return load_tables(spark, folder), duckdb_views(folder)
+
+
+@pytest.mark.parametrize("name", sorted(BATCH_REPORTS))
+def test_report_matches_sql(table_set, name):
+    tables, con = table_set
+    report = BATCH_REPORTS[name](tables)
+    if name == "oldest_order_age":
+        report = plans.oldest_order_age(tables, as_of=dt.date.today())
+    got = rows_of(report)
+    want = duckdb_rows(con, reference_sql(name))
+    assert bag(got) == bag(want)
+    assert report.columns == [d[0] for d in con.execute(reference_sql(name)).description]
