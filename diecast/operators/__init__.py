@@ -8,6 +8,7 @@ from diecast.operators.relations import (
     orders_with_line,
     rep_set,
     rows_at_extreme,
+    sort_small,
     staff,
 )
 
@@ -19,5 +20,6 @@ __all__ = [
     "orders_with_line",
     "rep_set",
     "rows_at_extreme",
+    "sort_small",
     "staff",
 ]

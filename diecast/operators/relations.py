@@ -93,6 +93,17 @@ def orders_with_line(tables: SalesTables, line: str) -> DataFrame:
     return key_set(lines, "orderNumber")
 
 
+def sort_small(df: DataFrame, *order) -> DataFrame:
+    """Sort a result whose size is bounded by a fixed, small table.
+
+    Results with one row per office, city or calendar month cannot grow
+    with the data. They are gathered into one task and sorted there, which
+    saves the sampling job and the range shuffle of a distributed sort.
+    Never use it for results that grow with the facts.
+    """
+    return df.coalesce(1).orderBy(*order)
+
+
 def rows_at_extreme(df: DataFrame, column: str, which: str = "max") -> DataFrame:
     """Rows of ``df`` whose ``column`` equals its greatest (or least) value.
 

@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from diecast.functions.dates import completed_years, in_year, month_name
-from diecast.operators.relations import customer_offices, orders_with_line, rows_at_extreme
+from diecast.operators.relations import (
+    customer_offices,
+    orders_with_line,
+    rows_at_extreme,
+    sort_small,
+)
 from diecast.sources.tables import SalesTables
 
 
@@ -21,11 +26,11 @@ def monthly_counts(orders: DataFrame) -> DataFrame:
 
     Columns: month, num_of_orders.
     """
-    return (
-        orders.groupBy(F.month("orderDate").alias("m"))
-        .agg(F.count(F.lit(1)).alias("num_of_orders"))
-        .orderBy(F.asc_nulls_first("m"))
-        .select(month_name("m").alias("month"), "num_of_orders")
+    counts = orders.groupBy(F.month("orderDate").alias("m")).agg(
+        F.count(F.lit(1)).alias("num_of_orders")
+    )
+    return sort_small(counts, F.asc_nulls_first("m")).select(
+        month_name("m").alias("month"), "num_of_orders"
     )
 
 

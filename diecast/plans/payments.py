@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from diecast.functions.dates import in_year
 from diecast.functions.money import money, payment_band, total
 from diecast.functions.text import text_equals
-from diecast.operators.relations import book, customer_offices, key_set, office_cities
+from diecast.operators.relations import (
+    book,
+    customer_offices,
+    key_set,
+    office_cities,
+    sort_small,
+)
 from diecast.sources.tables import SalesTables
 
 
@@ -151,12 +157,10 @@ def receipts_by_office_city(tables: SalesTables) -> DataFrame:
     reached = per_customer.join(
         customer_offices(tables).select("customerNumber", "cityKey"), "customerNumber"
     )
-    return (
-        reached.groupBy("cityKey")
-        .agg(total("money").alias("total_money"))
-        .select(F.col("cityKey").alias("office"), "total_money")
-        .orderBy(F.desc("total_money"), "office")
+    per_city = reached.groupBy("cityKey").agg(total("money").alias("total_money")).select(
+        F.col("cityKey").alias("office"), "total_money"
     )
+    return sort_small(per_city, F.desc("total_money"), "office")
 
 
 def reps_with_large_payments(tables: SalesTables, min_amount: float = 100000) -> DataFrame:

@@ -25,19 +25,10 @@ def reference_names() -> list[str]:
     return sorted(p.name[: -len(".sql")] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
-def _strip_order(sql: str) -> str:
-    """The statement without its final ORDER BY, so it can be nested."""
-    lines = sql.rstrip().splitlines()
-    for i in range(len(lines) - 1, -1, -1):
-        if lines[i].lstrip().upper().startswith("ORDER BY"):
-            return "\n".join(lines[:i])
-    return "\n".join(lines)
-
-
 def _run_all_reports_sql() -> str:
     parts = [
         f"SELECT '{name}' AS report, "
-        f"(SELECT count(*) FROM ({_strip_order(reference_sql(name))}\n) t) AS row_count"
+        f"(SELECT count(*) FROM ({reference_sql(name)}\n) t) AS row_count"
         for name in REPORTS
     ]
     return "\nUNION ALL\n".join(parts)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from diecast.functions.money import total
 from diecast.functions.text import ci, full_name, text_differs, text_equals
-from diecast.operators.relations import key_set, office_cities, rep_set, staff
+from diecast.operators.relations import key_set, office_cities, rep_set, sort_small, staff
 from diecast.plans.payments import payments_per_customer
 from diecast.sources.tables import SalesTables
 
@@ -77,12 +77,12 @@ def office_headcount(tables: SalesTables) -> DataFrame:
     per_office = tables.employees.groupBy("officeCode").agg(
         F.count_distinct("employeeNumber").alias("num_of_employees")
     )
-    return (
+    counted = (
         tables.offices.select("officeCode", "city")
         .join(per_office, "officeCode")
         .select(F.col("city").alias("department"), "num_of_employees")
-        .orderBy(F.desc("num_of_employees"), "department")
     )
+    return sort_small(counted, F.desc("num_of_employees"), "department")
 
 
 def branch_directory(tables: SalesTables) -> DataFrame:

@@ -1,12 +1,15 @@
 """Loading the eight sales tables as one bundle of lazy DataFrames.
 
 A bundle is only a set of scans: nothing is read until a report runs an
-action, and every report over the same bundle shares the same schema check.
+action, and every report over the same bundle shares one schema check per
+table.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+import threading
+from collections.abc import Callable
+from typing import Union
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -44,29 +47,59 @@ def check_schema(table: str, df: DataFrame) -> DataFrame:
     return df
 
 
-@dataclass(frozen=True)
+TableSource = Union[DataFrame, Callable[[], DataFrame]]
+
+
 class SalesTables:
-    """The eight tables of the sales database, each a checked DataFrame."""
+    """The eight tables of the sales database, each a checked DataFrame.
 
-    offices: DataFrame
-    productlines: DataFrame
-    employees: DataFrame
-    customers: DataFrame
-    products: DataFrame
-    customer_orders: DataFrame
-    orderdetails: DataFrame
-    payments: DataFrame
+    Each table is given as a DataFrame or as a function that makes one; a
+    function runs the first time a report touches that table, so a report
+    that reads two tables never lists or opens the other six. Every table
+    is schema-checked once, when it is first resolved.
+    """
 
-    def __post_init__(self) -> None:
-        for f in fields(self):
-            check_schema(f.name, getattr(self, f.name))
+    def __init__(self, **sources: TableSource):
+        expected = set(SCHEMAS)
+        if set(sources) != expected:
+            missing = sorted(expected - set(sources))
+            unknown = sorted(set(sources) - expected)
+            raise TypeError(f"tables missing: {missing}, unknown: {unknown}")
+        self._sources = dict(sources)
+        self._frames: dict[str, DataFrame] = {}
+        self._lock = threading.Lock()
+        for name, source in sources.items():
+            if isinstance(source, DataFrame):
+                self._frames[name] = check_schema(name, source)
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        """The checked DataFrame of one table, made on first use."""
+        with self._lock:
+            if name not in self._frames:
+                self._frames[name] = check_schema(name, self._sources[name]())
+            return self._frames[name]
+
+    def check_all(self) -> "SalesTables":
+        """Resolve and check every table now."""
+        for name in self.names():
+            self.table(name)
+        return self
 
     @classmethod
     def names(cls) -> tuple[str, ...]:
-        return tuple(f.name for f in fields(cls))
+        return tuple(SCHEMAS)
+
+    def __repr__(self) -> str:
+        return f"SalesTables({', '.join(self.names())})"
+
+    offices = property(lambda self: self.table("offices"))
+    productlines = property(lambda self: self.table("productlines"))
+    employees = property(lambda self: self.table("employees"))
+    customers = property(lambda self: self.table("customers"))
+    products = property(lambda self: self.table("products"))
+    customer_orders = property(lambda self: self.table("customer_orders"))
+    orderdetails = property(lambda self: self.table("orderdetails"))
+    payments = property(lambda self: self.table("payments"))
 
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
@@ -75,19 +108,22 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
 
 
 def load_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> SalesTables:
-    """Read ``<root>/<table>.parquet`` for each of the eight tables.
+    """Tables read from ``<root>/<table>.parquet``, each opened on first use.
 
     Each entry may be a single file or a folder of part files (optionally
     partitioned); Spark lists it and reads only the columns a report uses.
     """
-    frames = {
-        name: spark.read.format(fmt).load(table_path(root, name, fmt))
-        for name in SalesTables.names()
-    }
-    return SalesTables(**frames)
+
+    def reader(name: str) -> Callable[[], DataFrame]:
+        return lambda: spark.read.format(fmt).load(table_path(root, name, fmt))
+
+    return SalesTables(**{name: reader(name) for name in SalesTables.names()})
 
 
 def load_catalog_tables(spark: SparkSession, database: str) -> SalesTables:
-    """Use the eight tables of a catalog database, such as a metastore schema."""
-    frames = {name: spark.table(f"{database}.{name}") for name in SalesTables.names()}
-    return SalesTables(**frames)
+    """The eight tables of a catalog database, such as a metastore schema."""
+
+    def reader(name: str) -> Callable[[], DataFrame]:
+        return lambda: spark.table(f"{database}.{name}")
+
+    return SalesTables(**{name: reader(name) for name in SalesTables.names()})

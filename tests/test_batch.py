@@ -53,3 +53,14 @@ def test_failed_report_leaves_no_folder(spark, scratch):
     assert set(err.value.failures) == {"broken"}
     assert not os.path.exists(f"{out}/broken")
     assert dict(err.value.written.collect()) == {"payment_summary": 1}
+
+
+def test_counts_match_the_sql_statement(spark, data_root, scratch):
+    from diecast.plans.reference import RUN_ALL_REPORTS_SQL
+    from diecast.sources.tables import load_tables
+    from tests.helpers import duckdb_views
+
+    folder = f"{data_root}/sf0.01"
+    counts = dict(run_all_reports(load_tables(spark, folder), f"{scratch}/reports").collect())
+    want = dict(duckdb_views(folder).execute(RUN_ALL_REPORTS_SQL).fetchall())
+    assert counts == want
