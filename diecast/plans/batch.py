@@ -49,7 +49,7 @@ def run_all_reports(
     output_root: str,
     as_of: dt.date | None = None,
     reports: Mapping[str, Report] | None = None,
-    concurrency: int = 4,
+    concurrency: int = 8,
 ) -> DataFrame:
     """Write each report's rows to ``<output_root>/<report>`` as Parquet.
 

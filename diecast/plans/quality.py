@@ -11,12 +11,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from diecast.operators.relations import sort_small
 from diecast.sources.schemas import KEYS, REFERENCES, Reference
 from diecast.sources.tables import SalesTables
 
 
-def table_health(name: str, df: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """One row of counts for a table with the given key columns.
+def key_counts(name: str, df: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Per key value of one table: its rows and its distinct rows.
 
     Two aggregations: rows are first grouped on every column (which keeps
     each distinct row once with its multiplicity), then those groups are
@@ -24,83 +25,116 @@ def table_health(name: str, df: DataFrame, key: tuple[str, ...]) -> DataFrame:
     row or key repeated a million times costs a million additions, not a
     million shuffled rows.
 
-    Columns: table_name, row_count, null_key_rows, duplicate_key_rows,
-    repeated_rows.
+    Columns: table_name, key_null, rows, distinct_rows.
     """
     distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     key_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
-    per_key = distinct_rows.groupBy(*key).agg(
-        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
+    return (
+        distinct_rows.groupBy(*key)
+        .agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+        .select(
+            F.lit(name).alias("table_name"),
+            key_null.alias("key_null"),
+            "rows",
+            "distinct_rows",
+        )
     )
-    zero = F.lit(0).cast("bigint")
-    return per_key.agg(
-        F.coalesce(F.sum("_rows"), zero).alias("row_count"),
-        F.coalesce(F.sum(F.when(key_null, F.col("_rows"))), zero).alias("null_key_rows"),
-        F.coalesce(
-            F.sum(F.when(~key_null & (F.col("_rows") >= 2), F.col("_rows"))), zero
-        ).alias("duplicate_key_rows"),
-        F.coalesce(F.sum(F.col("_rows") - F.col("_distinct")), zero).alias("repeated_rows"),
-    ).select(F.lit(name).alias("table_name"), "*")
 
 
 def validate_sales_tables(tables: SalesTables) -> DataFrame:
     """Size, missing keys, repeated keys and repeated rows of each table.
 
-    The schema check happened when ``tables`` was built: a missing declared
-    column or one of another type raises ``SchemaMismatch`` naming both.
-    Extra columns take part in row equality.
+    Each table is reduced to one row per key value; the eight reductions
+    are stacked and summed per table in one final aggregation. The schema
+    check happens when a table is first read: a missing declared column or
+    one of another type raises ``SchemaMismatch`` naming both. Extra columns
+    take part in row equality.
 
     Columns: table_name, row_count, null_key_rows, duplicate_key_rows,
     repeated_rows.
     """
-    parts = [table_health(name, tables.table(name), KEYS[name]) for name in SalesTables.names()]
-    return reduce(DataFrame.unionByName, parts)
+    names = SalesTables.names()
+    per_key = reduce(
+        DataFrame.unionByName,
+        [key_counts(name, tables.table(name), KEYS[name]) for name in names],
+    )
+    zero = F.lit(0).cast("bigint")
+    order = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i))])
+    summary = per_key.groupBy("table_name").agg(
+        F.sum("rows").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("key_null"), F.col("rows"))), zero).alias("null_key_rows"),
+        F.coalesce(
+            F.sum(F.when(~F.col("key_null") & (F.col("rows") >= 2), F.col("rows"))), zero
+        ).alias("duplicate_key_rows"),
+        F.sum(F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
+    )
+    every_table = tables.offices.sparkSession.createDataFrame(
+        [(n,) for n in names], "table_name string"
+    )
+    return sort_small(
+        every_table.join(summary, "table_name", "left").select(
+            "table_name",
+            *[F.coalesce(c, zero).alias(c) for c in
+              ("row_count", "null_key_rows", "duplicate_key_rows", "repeated_rows")],
+        ),
+        order[F.col("table_name")],
+    )
 
 
 def orphan_count(tables: SalesTables, ref: Reference) -> DataFrame:
-    """Child rows of one reference, and those naming no parent.
+    """Child values of one reference with their rows and whether a parent exists.
 
     The child column is first reduced to (value, rows) pairs by a partial
     aggregate; the parent keys to their distinct set. The left join then
     meets one row per distinct value on each side.
+
+    Columns: child, rows, found.
     """
     value = F.col(ref.child_column)
     per_value = (
         tables.table(ref.child_table)
         .where(value.isNotNull())
         .groupBy(value.alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_rows"))
+        .agg(F.count(F.lit(1)).alias("rows"))
     )
     parents = (
         tables.table(ref.parent_table)
         .select(F.col(ref.parent_column).alias("_v"))
         .where(F.col("_v").isNotNull())
         .distinct()
-        .withColumn("_found", F.lit(True))
+        .withColumn("found", F.lit(True))
     )
-    zero = F.lit(0).cast("bigint")
-    return (
-        per_value.join(parents, "_v", "left")
-        .agg(
-            F.coalesce(F.sum("_rows"), zero).alias("referencing_rows"),
-            F.coalesce(F.sum(F.when(F.col("_found").isNull(), F.col("_rows"))), zero).alias(
-                "orphan_rows"
-            ),
-        )
-        .select(
-            F.lit(ref.child).alias("child"),
-            F.lit(ref.parent).alias("parent"),
-            "referencing_rows",
-            "orphan_rows",
-        )
+    return per_value.join(parents, "_v", "left").select(
+        F.lit(ref.child).alias("child"), "rows", F.coalesce("found", F.lit(False)).alias("found")
     )
 
 
 def orphan_references(tables: SalesTables) -> DataFrame:
     """For each of the eight references, child rows and orphaned child rows.
 
-    NULL child values are neither; repeated child rows count each time.
+    NULL child values are neither; repeated child rows count each time. The
+    eight per-value reductions are stacked and summed in one aggregation.
 
     Columns: child, parent, referencing_rows, orphan_rows.
     """
-    return reduce(DataFrame.unionByName, [orphan_count(tables, ref) for ref in REFERENCES])
+    spark = tables.offices.sparkSession
+    values = reduce(DataFrame.unionByName, [orphan_count(tables, ref) for ref in REFERENCES])
+    zero = F.lit(0).cast("bigint")
+    counts = values.groupBy("child").agg(
+        F.sum("rows").alias("referencing_rows"),
+        F.sum(F.when(~F.col("found"), F.col("rows"))).alias("orphan_rows"),
+    )
+    listed = spark.createDataFrame(
+        [(i, ref.child, ref.parent) for i, ref in enumerate(REFERENCES)],
+        "position int, child string, parent string",
+    )
+    return sort_small(
+        listed.join(counts, "child", "left").select(
+            "position",
+            "child",
+            "parent",
+            F.coalesce("referencing_rows", zero).alias("referencing_rows"),
+            F.coalesce("orphan_rows", zero).alias("orphan_rows"),
+        ),
+        "position",
+    ).drop("position")
