@@ -9,9 +9,12 @@ DataFrame that reads it back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from diecast import plans
+from diecast.plans import clauses
 from diecast.plans.batch import run_all_reports as _run_all_reports
 from diecast.session import work_dir
 from diecast.sources.tables import load_tables, table_path
@@ -167,3 +170,57 @@ def orders_by_month_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return spark.read.parquet(output)
+
+
+def on_tables(query: Callable[..., DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """``query`` (a function of the tables) as a job over a folder of tables."""
+
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return query(load_tables(spark, tables_dir))
+
+    job.__name__ = query.__name__
+    job.__qualname__ = query.__qualname__
+    job.__doc__ = query.__doc__
+    return job
+
+
+# The single-construct queries, one job each.
+scan_table = on_tables(clauses.scan_table)
+project_alias = on_tables(clauses.project_alias)
+project_star = on_tables(clauses.project_star)
+filter_equal = on_tables(clauses.filter_equal)
+filter_not_equal = on_tables(clauses.filter_not_equal)
+filter_compare = on_tables(clauses.filter_compare)
+filter_and_or = on_tables(clauses.filter_and_or)
+filter_like = on_tables(clauses.filter_like)
+filter_in_list = on_tables(clauses.filter_in_list)
+filter_between = on_tables(clauses.filter_between)
+filter_is_null = on_tables(clauses.filter_is_null)
+filter_numeric_code = on_tables(clauses.filter_numeric_code)
+filter_scalar_subquery = on_tables(clauses.filter_scalar_subquery)
+join_inner = on_tables(clauses.join_inner)
+join_chain = on_tables(clauses.join_chain)
+join_left = on_tables(clauses.join_left)
+join_self = on_tables(clauses.join_self)
+join_anti = on_tables(clauses.join_anti)
+join_anti_two_hop = on_tables(clauses.join_anti_two_hop)
+join_semi_in_subquery = on_tables(clauses.join_semi_in_subquery)
+agg_global_min_max = on_tables(clauses.agg_global_min_max)
+agg_count = on_tables(clauses.agg_count)
+agg_count_distinct = on_tables(clauses.agg_count_distinct)
+agg_sum = on_tables(clauses.agg_sum)
+group_by_columns = on_tables(clauses.group_by_columns)
+group_by_expression = on_tables(clauses.group_by_expression)
+group_by_key_dependents = on_tables(clauses.group_by_key_dependents)
+having = on_tables(clauses.having)
+distinct_rows = on_tables(clauses.distinct_rows)
+sort_ascending = on_tables(clauses.sort_ascending)
+sort_descending_alias = on_tables(clauses.sort_descending_alias)
+sort_hidden_expression = on_tables(clauses.sort_hidden_expression)
+fn_concat = on_tables(clauses.fn_concat)
+fn_case_when = on_tables(clauses.fn_case_when)
+fn_year = on_tables(clauses.fn_year)
+fn_month = on_tables(clauses.fn_month)
+fn_month_name = on_tables(clauses.fn_month_name)
+fn_years_between = on_tables(clauses.fn_years_between)
+fn_current_date = on_tables(clauses.fn_current_date)

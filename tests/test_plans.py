@@ -9,6 +9,7 @@ import re
 import pytest
 
 from diecast import plans
+from diecast.plans.clauses import CLAUSES
 from diecast.sources.tables import load_tables
 
 ALL = {
@@ -17,6 +18,7 @@ ALL = {
     "office_city_summary": plans.office_city_summary,
     "validate_sales_tables": plans.validate_sales_tables,
     "orphan_references": plans.orphan_references,
+    **CLAUSES,
 }
 
 BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from diecast import plans
+from diecast.plans.clauses import CLAUSES
 from diecast.plans.reference import reference_sql
 from diecast.sources.tables import load_tables
 from tests.helpers import bag, duckdb_rows, duckdb_views, rows_of
@@ -43,3 +44,16 @@ def test_random_databases_are_not_trivial(random_db):
     for name in ["receipts_by_office_city", "payment_bands", "product_line_buyers",
                  "customers_by_street_and_credit", "staff_with_boss"]:
         assert rows_of(REPORTS[name](tables)), name
+
+
+@pytest.fixture(scope="module")
+def one_random_db(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("random-clauses"))
+    write_random_tables(spark, 7, folder)
+    return load_tables(spark, folder), duckdb_views(folder)
+
+
+@pytest.mark.parametrize("name", sorted(CLAUSES))
+def test_single_construct_query_matches_sql(one_random_db, name):
+    tables, con = one_random_db
+    assert bag(rows_of(CLAUSES[name](tables))) == bag(duckdb_rows(con, reference_sql(name)))

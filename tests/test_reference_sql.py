@@ -11,6 +11,7 @@ import datetime as dt
 import pytest
 
 from diecast import plans
+from diecast.plans.clauses import CLAUSES
 from diecast.plans.reference import reference_sql
 from diecast.sources.tables import load_tables
 from tests.helpers import bag, duckdb_rows, duckdb_views, rows_of
@@ -21,6 +22,7 @@ BATCH_REPORTS = {
     "office_city_summary": plans.office_city_summary,
     "validate_sales_tables": plans.validate_sales_tables,
     "orphan_references": plans.orphan_references,
+    **CLAUSES,
 }
 
 
