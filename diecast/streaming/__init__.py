@@ -1,6 +1,7 @@
 """Streaming versions of the running totals."""
 
 from diecast.streaming.totals import (
+    customer_cities,
     order_stream,
     orders_by_month_totals,
     parquet_stream,
@@ -11,6 +12,7 @@ from diecast.streaming.totals import (
 )
 
 __all__ = [
+    "customer_cities",
     "order_stream",
     "orders_by_month_totals",
     "parquet_stream",

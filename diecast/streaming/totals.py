@@ -19,6 +19,7 @@ from diecast.functions.dates import month_name
 from diecast.functions.money import TOTAL_TYPE
 from diecast.operators.relations import customer_offices
 from diecast.sources.schemas import CUSTOMER_ORDERS, PAYMENTS
+from diecast.session import work_dir
 from diecast.sources.tables import SalesTables
 
 
@@ -85,15 +86,20 @@ def order_stream(
     return parquet_stream(spark, source, CUSTOMER_ORDERS, files_per_trigger)
 
 
-def receipts_by_office_city_totals(payments: DataFrame, tables: SalesTables) -> DataFrame:
+def customer_cities(tables: SalesTables) -> DataFrame:
+    """Each customer that reaches an office, with the office's city key."""
+    return customer_offices(tables).select("customerNumber", "cityKey")
+
+
+def receipts_by_office_city_totals(payments: DataFrame, mapping: DataFrame) -> DataFrame:
     """Streaming payment totals per office city (same rows as the batch report).
 
-    Each micro-batch of payments meets the fixed customer -> rep -> office
-    mapping, a stream-static join; the state keeps one running sum per city.
+    Each micro-batch of payments meets the fixed customer -> city ``mapping``
+    (see :func:`customer_cities`), a stream-static join; the state keeps one
+    running sum per city.
 
     Columns: office, total_money.
     """
-    mapping = customer_offices(tables).select("customerNumber", "cityKey")
     return (
         payments.select("customerNumber", "amount")
         .join(mapping, "customerNumber")
@@ -128,12 +134,20 @@ def start_receipts_by_office_city(
 ) -> StreamingQuery:
     """Start keeping ``output_path`` equal to the payment totals per city.
 
+    The customer -> city mapping is computed once from the fixed tables and
+    written to a new folder under the session's shared checkpoint folder, so
+    every micro-batch joins a narrow two-column table instead of re-joining
+    customers, employees and offices.
+
     With ``available_now`` the query consumes what has arrived and stops;
     otherwise it keeps running (every ``processing_time`` if given).
     Restarting with the same ``checkpoint_path`` resumes from saved progress.
     """
+    mapping_path = work_dir(spark, "customer-cities")
+    customer_cities(tables).write.mode("errorifexists").parquet(mapping_path)
+    mapping = spark.read.parquet(mapping_path)
     totals = receipts_by_office_city_totals(
-        payment_stream(spark, payments_source, files_per_trigger), tables
+        payment_stream(spark, payments_source, files_per_trigger), mapping
     )
     return _start(totals, output_path, checkpoint_path, available_now, processing_time)
 
