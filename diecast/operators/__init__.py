@@ -6,6 +6,7 @@ from diecast.operators.relations import (
     key_set,
     office_cities,
     orders_with_line,
+    rep_cities,
     rep_set,
     rows_at_extreme,
     sort_small,
@@ -18,6 +19,7 @@ __all__ = [
     "key_set",
     "office_cities",
     "orders_with_line",
+    "rep_cities",
     "rep_set",
     "rows_at_extreme",
     "sort_small",

@@ -76,21 +76,37 @@ def customer_offices(tables: SalesTables, offices: DataFrame | None = None) -> D
     return book(tables.customers).join(reps, "employeeNumber")
 
 
+def rep_cities(tables: SalesTables) -> DataFrame:
+    """Each employee whose office exists, with the office's ``cityKey``.
+
+    One row per employee: the parent side when per-rep rollups are carried
+    up to office cities.
+    """
+    return staff(tables).select("employeeNumber", "cityKey")
+
+
 def rep_set(customers: DataFrame) -> DataFrame:
     """Employee numbers that are the sales rep of at least one customer."""
     return key_set(customers, "salesRepEmployeeNumber", "employeeNumber")
 
 
-def orders_with_line(tables: SalesTables, line: str) -> DataFrame:
+def orders_with_line(
+    tables: SalesTables, line: str, among: DataFrame | None = None
+) -> DataFrame:
     """Order numbers with at least one line of a product line (case- and
-    accent-blind on the line name)."""
+    accent-blind on the line name).
+
+    ``among`` (a DataFrame with ``orderNumber``) restricts the order lines
+    looked at first, so a selective set of orders (say, one month) keeps
+    the largest table from being scanned into a shuffle whole.
+    """
     line_products = tables.products.where(text_equals("productLine", line)).select(
         "productCode"
     )
-    lines = tables.orderdetails.select("orderNumber", "productCode").join(
-        line_products, "productCode", "left_semi"
-    )
-    return key_set(lines, "orderNumber")
+    lines = tables.orderdetails.select("orderNumber", "productCode")
+    if among is not None:
+        lines = lines.join(among.select("orderNumber"), "orderNumber", "left_semi")
+    return key_set(lines.join(line_products, "productCode", "left_semi"), "orderNumber")
 
 
 def sort_small(df: DataFrame, *order) -> DataFrame:

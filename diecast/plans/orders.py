@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from diecast.functions.dates import completed_years, in_year, month_name
 from diecast.operators.relations import (
-    customer_offices,
     orders_with_line,
+    rep_cities,
     rows_at_extreme,
     sort_small,
 )
@@ -81,9 +81,10 @@ def line_orders_by_order_count(
     of product line ``line``, placed by customers with exactly ``n_orders``
     orders over the whole table.
 
-    The order count per customer is a partial aggregate over the unfiltered
-    orders; membership in both sets is a semi join, so each order appears
-    once however many matching lines it has.
+    Only the lines of orders in the date range are looked at (the range
+    reaches the scan of orders); the order count per customer is a partial
+    aggregate over the unfiltered orders; membership in both sets is a semi
+    join, so each order appears once however many matching lines it has.
 
     Columns: orderNumber, orderDate.
     """
@@ -94,10 +95,11 @@ def line_orders_by_order_count(
         .where(F.col("n") == F.lit(n_orders))
         .select("customerNumber")
     )
+    in_range = orders.where(F.col("orderDate").between(F.lit(start), F.lit(end))).select(
+        "orderNumber", "orderDate", "customerNumber"
+    )
     return (
-        orders.where(F.col("orderDate").between(F.lit(start), F.lit(end)))
-        .select("orderNumber", "orderDate", "customerNumber")
-        .join(orders_with_line(tables, line), "orderNumber", "left_semi")
+        in_range.join(orders_with_line(tables, line, among=in_range), "orderNumber", "left_semi")
         .join(counted, "customerNumber", "left_semi")
         .select("orderNumber", "orderDate")
     )
@@ -108,11 +110,11 @@ def customers_by_city_and_status(tables: SalesTables) -> DataFrame:
     customer's current rep.
 
     Orders first shrink to distinct (customer, status) pairs — a handful
-    per customer however many orders they place — and only those pairs
-    meet the customer -> rep -> office chain. A customer reaches one city
-    (customer numbers are unique), so counting the distinct pairs of a
-    (city, status) group counts its distinct customers with no second
-    shuffle.
+    per customer however many orders they place. The pairs are counted per
+    (rep, status) after meeting customers, and only those counts meet
+    employees and offices. A customer has one rep (customer numbers are
+    unique), so adding the per-rep counts of a city counts its distinct
+    customers exactly.
 
     Columns: customers, office, order_status.
     """
@@ -121,13 +123,23 @@ def customers_by_city_and_status(tables: SalesTables) -> DataFrame:
         .where(F.col("customerNumber").isNotNull())
         .distinct()
     )
-    reached = pairs.join(
-        customer_offices(tables).select("customerNumber", "cityKey"), "customerNumber"
+    per_rep = (
+        pairs.join(
+            tables.customers.select(
+                "customerNumber", F.col("salesRepEmployeeNumber").alias("employeeNumber")
+            ),
+            "customerNumber",
+        )
+        .groupBy("employeeNumber", "status")
+        .agg(F.count(F.lit(1)).alias("customers"))
     )
-    return reached.groupBy("cityKey", "status").agg(
-        F.count(F.lit(1)).alias("customers")
-    ).select(
-        "customers",
-        F.col("cityKey").alias("office"),
-        F.col("status").alias("order_status"),
+    return (
+        per_rep.join(rep_cities(tables), "employeeNumber")
+        .groupBy("cityKey", "status")
+        .agg(F.sum("customers").alias("customers"))
+        .select(
+            "customers",
+            F.col("cityKey").alias("office"),
+            F.col("status").alias("order_status"),
+        )
     )

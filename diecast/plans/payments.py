@@ -23,6 +23,7 @@ from diecast.operators.relations import (
     customer_offices,
     key_set,
     office_cities,
+    rep_cities,
     sort_small,
 )
 from diecast.sources.tables import SalesTables
@@ -147,18 +148,30 @@ def receipts_by_office_city(tables: SalesTables) -> DataFrame:
     """Payments received per office city, through each customer's current
     rep; largest total first.
 
-    Payments are summed per customer before meeting any dimension, so every
-    join sees at most one row per customer; cities equal ignoring case and
-    accents merge under their byte-least spelling.
+    A rollup up the references: payments are summed per customer, the
+    customer totals per rep (customers are shuffled once, on the customer
+    number the payment totals are already partitioned by), and only the
+    per-rep totals meet employees and offices. Cities equal ignoring case
+    and accents merge under their byte-least spelling.
 
     Columns: office, total_money.
     """
-    per_customer = payments_per_customer(tables.payments)
-    reached = per_customer.join(
-        customer_offices(tables).select("customerNumber", "cityKey"), "customerNumber"
+    per_rep = (
+        payments_per_customer(tables.payments)
+        .join(
+            tables.customers.select(
+                "customerNumber", F.col("salesRepEmployeeNumber").alias("employeeNumber")
+            ),
+            "customerNumber",
+        )
+        .groupBy("employeeNumber")
+        .agg(F.sum("money").alias("money"))
     )
-    per_city = reached.groupBy("cityKey").agg(total("money").alias("total_money")).select(
-        F.col("cityKey").alias("office"), "total_money"
+    per_city = (
+        per_rep.join(rep_cities(tables), "employeeNumber")
+        .groupBy("cityKey")
+        .agg(total("money").alias("total_money"))
+        .select(F.col("cityKey").alias("office"), "total_money")
     )
     return sort_small(per_city, F.desc("total_money"), "office")
 

@@ -47,24 +47,27 @@ def staff_without_payments(tables: SalesTables, office: int = 6) -> DataFrame:
     payment; employees without customers qualify too.
 
     The office code is read as a number, so ``'06'`` is office 6 and a code
-    such as ``'7B'`` is no office number at all. Payments shrink to the set
-    of customers with a dated payment, customers to the set of their reps.
+    such as ``'7B'`` is no office number at all. The office's staff select
+    their customers first, those customers select their dated payments, so
+    only one office's share of customers and payments is ever shuffled.
 
     Returns the employees rows unchanged, every column in table order.
     """
     employees = tables.employees
-    paid = key_set(tables.payments.where(F.col("paymentDate").isNotNull()), "customerNumber")
-    paid_reps = key_set(
-        tables.customers.join(paid, "customerNumber", "left_semi"),
-        "salesRepEmployeeNumber",
-        "employeeNumber",
+    in_office = employees.where(
+        F.col("officeCode").try_cast("double") == F.lit(float(office))
     )
-    in_office = F.col("officeCode").try_cast("double") == F.lit(float(office))
-    return (
-        employees.where(in_office)
-        .join(paid_reps, "employeeNumber", "left_anti")
-        .select(*employees.columns)
+    their_customers = tables.customers.select(
+        "customerNumber", F.col("salesRepEmployeeNumber").alias("employeeNumber")
+    ).join(key_set(in_office, "employeeNumber"), "employeeNumber", "left_semi")
+    paid = key_set(
+        tables.payments.where(F.col("paymentDate").isNotNull())
+        .select("customerNumber")
+        .join(their_customers.select("customerNumber"), "customerNumber", "left_semi"),
+        "customerNumber",
     )
+    paid_reps = key_set(their_customers.join(paid, "customerNumber", "left_semi"), "employeeNumber")
+    return in_office.join(paid_reps, "employeeNumber", "left_anti").select(*employees.columns)
 
 
 def office_headcount(tables: SalesTables) -> DataFrame:
