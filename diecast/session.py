@@ -24,6 +24,13 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
+    # Batch shuffles start wide enough for the largest one (a full pass over
+    # the order lines) at ~128 MB per partition; adaptive execution
+    # coalesces the many small shuffles back down. spark.sql.shuffle.partitions
+    # stays moderate: a streaming query fixes its state partitions from it
+    # when first started, and the running totals hold only a few rows.
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.shuffle.partitions": "64",
     "spark.sql.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.sql.session.timeZone": "UTC",

@@ -6,6 +6,10 @@ and each micro-batch rewrites the small output table whole. Offsets and
 state live in the checkpoint folder, so a stopped job resumes where it left
 off without counting a row twice or missing one. No watermark is set: a
 late row still counts, in its own city or month.
+
+The state is split into ``spark.sql.shuffle.partitions`` parts when a query
+is first started (and kept on restart); the totals hold a few rows, so a
+small setting (tens) keeps each micro-batch to a few tasks.
 """
 
 from __future__ import annotations
