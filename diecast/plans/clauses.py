@@ -141,14 +141,22 @@ def join_chain(tables: SalesTables) -> DataFrame:
 
 def join_left(tables: SalesTables) -> DataFrame:
     """A left outer join: every employee with each of their customers, or
-    NULL when they have none."""
-    return tables.employees.select("employeeNumber").join(
-        tables.customers.select(
-            F.col("salesRepEmployeeNumber").alias("employeeNumber"), "customerNumber"
-        ),
-        "employeeNumber",
-        "left",
+    NULL when they have none.
+
+    Written as its two halves — the matches, with the many customers on the
+    side adaptive execution may split, plus the employees without any match
+    — so a rep holding a large share of all customers is spread over many
+    tasks instead of being buffered by one.
+    """
+    book = tables.customers.select(
+        F.col("salesRepEmployeeNumber").alias("employeeNumber"), "customerNumber"
+    )
+    employees = tables.employees.select("employeeNumber")
+    matched = book.join(employees, "employeeNumber").select("employeeNumber", "customerNumber")
+    unmatched = employees.join(rep_set(tables.customers), "employeeNumber", "left_anti").select(
+        "employeeNumber", F.lit(None).cast("bigint").alias("customerNumber")
     )
+    return matched.unionByName(unmatched)
 
 
 def join_self(tables: SalesTables) -> DataFrame:
