@@ -47,23 +47,29 @@ def product_line_buyers(
 ) -> DataFrame:
     """Customers of a country who ordered from a product line, with their rep.
 
-    Membership is settled with semi joins on distinct keys (lines -> orders
-    -> customers), so no order line is ever multiplied by a join. Triples
-    equal ignoring case and accents are one row, shown as their byte-least
-    spelling.
+    The country filter runs first and cuts the facts: only the orders of the
+    country's customers, and only those orders' lines, are looked at for the
+    product line. Membership at each step is a semi join on distinct keys,
+    so no order line is multiplied by a join. Triples equal ignoring case
+    and accents are one row, shown as their byte-least spelling.
 
     Columns: customerName, firstName, lastName.
     """
-    buying = key_set(
-        tables.customer_orders.join(orders_with_line(tables, line), "orderNumber", "left_semi"),
+    local = tables.customers.where(text_equals("country", country)).select(
         "customerNumber",
+        "customerName",
+        F.col("salesRepEmployeeNumber").alias("employeeNumber"),
+    )
+    their_orders = tables.customer_orders.select("orderNumber", "customerNumber").join(
+        key_set(local, "customerNumber"), "customerNumber", "left_semi"
     )
-    buyers = (
-        tables.customers.where(text_equals("country", country))
-        .join(buying, "customerNumber", "left_semi")
-        .select("customerName", F.col("salesRepEmployeeNumber").alias("employeeNumber"))
+    buying = key_set(
+        their_orders.join(
+            orders_with_line(tables, line, among=their_orders), "orderNumber", "left_semi"
+        ),
+        "customerNumber",
     )
-    triples = buyers.join(
+    triples = local.join(buying, "customerNumber", "left_semi").join(
         tables.employees.select("employeeNumber", "firstName", "lastName"), "employeeNumber"
     )
     least = F.min(F.struct("customerName", "firstName", "lastName")).alias("t")
