@@ -82,47 +82,50 @@ def validate_sales_tables(tables: SalesTables) -> DataFrame:
 
 
 def orphan_count(tables: SalesTables, ref: Reference) -> DataFrame:
-    """Child values of one reference with their rows and whether a parent exists.
+    """Referencing and orphaned child rows of one reference, as two rows to add.
 
     The child column is first reduced to (value, rows) pairs by a partial
-    aggregate; the parent keys to their distinct set. The left join then
-    meets one row per distinct value on each side.
+    aggregate, so a value repeated on a third of the rows is one row per
+    task. The orphaned values are those pairs anti-joined with the parent
+    column, which needs no deduplication of the parent side; Spark reuses
+    the reduced child for both halves.
 
-    Columns: child, rows, found.
+    Columns: child, referencing_rows, orphan_rows.
     """
     value = F.col(ref.child_column)
     per_value = (
         tables.table(ref.child_table)
         .where(value.isNotNull())
         .groupBy(value.alias("_v"))
-        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
     )
-    parents = (
-        tables.table(ref.parent_table)
-        .select(F.col(ref.parent_column).alias("_v"))
-        .where(F.col("_v").isNotNull())
-        .distinct()
-        .withColumn("found", F.lit(True))
+    parents = tables.table(ref.parent_table).select(F.col(ref.parent_column).alias("_v"))
+    zero = F.lit(0).cast("bigint")
+    referencing = per_value.select(
+        F.lit(ref.child).alias("child"), F.col("_rows").alias("referencing_rows"),
+        zero.alias("orphan_rows"),
     )
-    return per_value.join(parents, "_v", "left").select(
-        F.lit(ref.child).alias("child"), "rows", F.coalesce("found", F.lit(False)).alias("found")
+    orphaned = per_value.join(parents, "_v", "left_anti").select(
+        F.lit(ref.child).alias("child"), zero.alias("referencing_rows"),
+        F.col("_rows").alias("orphan_rows"),
     )
+    return referencing.unionByName(orphaned)
 
 
 def orphan_references(tables: SalesTables) -> DataFrame:
     """For each of the eight references, child rows and orphaned child rows.
 
     NULL child values are neither; repeated child rows count each time. The
-    eight per-value reductions are stacked and summed in one aggregation.
+    sixteen partial counts are stacked and summed in one aggregation.
 
     Columns: child, parent, referencing_rows, orphan_rows.
     """
     spark = tables.offices.sparkSession
-    values = reduce(DataFrame.unionByName, [orphan_count(tables, ref) for ref in REFERENCES])
+    parts = reduce(DataFrame.unionByName, [orphan_count(tables, ref) for ref in REFERENCES])
     zero = F.lit(0).cast("bigint")
-    counts = values.groupBy("child").agg(
-        F.sum("rows").alias("referencing_rows"),
-        F.sum(F.when(~F.col("found"), F.col("rows"))).alias("orphan_rows"),
+    counts = parts.groupBy("child").agg(
+        F.sum("referencing_rows").alias("referencing_rows"),
+        F.sum("orphan_rows").alias("orphan_rows"),
     )
     listed = spark.createDataFrame(
         [(i, ref.child, ref.parent) for i, ref in enumerate(REFERENCES)],
