@@ -54,20 +54,24 @@ def payments_by_office_city(tables: SalesTables, city: str = "San Francisco") ->
 
     The office filter runs on the small side first (offices -> reps ->
     customers); payments then meet one row per customer. Sorted by date,
-    NULL dates first.
+    NULL dates first; the customer and check number break ties, so the
+    range partitioning of the sort spreads one busy customer's payments of
+    a day over several tasks.
 
     Columns: customer_name, payment_date.
     """
     offices = office_cities(tables.offices).where(text_equals("city", city))
     served = customer_offices(tables, offices).select("customerNumber", "customerName")
     return (
-        tables.payments.select("customerNumber", "paymentDate")
+        tables.payments.select("customerNumber", "checkNumber", "paymentDate")
         .join(served, "customerNumber")
+        .orderBy(
+            F.asc_nulls_first("paymentDate"), "customerName", "customerNumber", "checkNumber"
+        )
         .select(
             F.col("customerName").alias("customer_name"),
             F.col("paymentDate").alias("payment_date"),
         )
-        .orderBy(F.asc_nulls_first("payment_date"), "customer_name")
     )
 
 
