@@ -60,3 +60,61 @@ def test_receipts_aggregate_payments_before_joining(tables):
     text = physical(plans.receipts_by_office_city(tables))
     # The first aggregate over payments is keyed by customer, below any join.
     assert re.search(r"HashAggregate[^\n]*\nInput[^\n]*\nKeys \[1\]: \[customerNumber", text)
+
+
+SKEW_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@pytest.fixture()
+def skew_settings(spark):
+    """Join settings that make the small test tables behave like large ones:
+    no broadcasts, and skew detection at kilobyte scale."""
+    saved = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    for k, v in SKEW_CONF.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in saved.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("name", ["payment_bands", "large_payments_in_year", "payments_by_office_city"])
+def test_hot_customer_payments_are_split_across_tasks(spark, data_root, scratch, skew_settings, name):
+    from pyspark.sql import functions as F
+
+    from diecast.functions.text import text_equals
+    from diecast.operators.relations import customer_offices, office_cities
+    from diecast.sources.tables import SalesTables
+
+    base = load_tables(spark, f"{data_root}/sf0.01")
+    hot = (
+        customer_offices(base, office_cities(base.offices).where(text_equals("state", "NY")))
+        .where(F.col("city") == "NYC")
+        .select("customerNumber")
+        .first()[0]
+    )
+    # Made-up payments: one customer gets two thirds of all rows, dated and
+    # large enough to pass every report's filters.
+    extra = spark.range(2 * base.payments.count()).select(
+        F.lit(hot).cast("bigint").alias("customerNumber"),
+        F.concat(F.lit("HOT"), F.col("id").cast("string")).alias("checkNumber"),
+        F.lit("2005-03-03").cast("date").alias("paymentDate"),
+        (F.col("id") % 1000 + 200000).cast("decimal(10,2)").alias("amount"),
+    )
+    path = f"{scratch}/payments.parquet"
+    base.payments.unionByName(extra).repartition(8).write.parquet(path)
+    tables = SalesTables(**{**{n: base.table(n) for n in base.names()}, "payments": spark.read.parquet(path)})
+
+    df = plans.REPORTS[name](tables, **({"city": "NYC"} if name == "payments_by_office_city" else {}))
+    df.collect()
+    final = physical(df)
+    assert "isFinalPlan=true" in final
+    assert "skew=true" in final, final
