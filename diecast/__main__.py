@@ -25,6 +25,7 @@ from diecast.sources.tables import load_tables
 EXTRA_REPORTS = {
     "orders_by_month_in_year": plans.orders_by_month_in_year,
     "office_city_summary": plans.office_city_summary,
+    "sales_by_product_line": plans.sales_by_product_line,
     "validate_sales_tables": plans.validate_sales_tables,
     "orphan_references": plans.orphan_references,
 }

@@ -129,6 +129,10 @@ def office_city_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.office_city_summary(load_tables(spark, tables_dir))
 
 
+def sales_by_product_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plans.sales_by_product_line(load_tables(spark, tables_dir))
+
+
 def validate_sales_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.validate_sales_tables(load_tables(spark, tables_dir))
 

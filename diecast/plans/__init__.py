@@ -36,6 +36,7 @@ from diecast.plans.products import (
     costliest_products,
     frequently_ordered_products,
     products_by_description,
+    sales_by_product_line,
 )
 from diecast.plans.quality import orphan_references, validate_sales_tables
 from diecast.plans.staff import (
@@ -109,6 +110,7 @@ __all__ = [
     "receipts_by_office_city",
     "reps_with_large_payments",
     "reps_with_small_payers",
+    "sales_by_product_line",
     "staff_with_boss",
     "staff_without_payments",
     "unassigned_staff",

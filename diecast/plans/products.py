@@ -71,3 +71,42 @@ def products_by_description(
         .join(lines, "productLine", "left_semi")
         .select(*products.columns)
     )
+
+
+def sales_by_product_line(tables: SalesTables) -> DataFrame:
+    """Order lines, units and revenue per product line and order year.
+
+    Copies of an order line (equal in order number and product, as a batch
+    sent twice) count once. Lines are first joined to their order — both
+    shuffled on the order number — and the copies are dropped within that
+    same partitioning, so deduplication costs no extra shuffle. Units and
+    revenue are then summed per (product, year) with map-side partial
+    aggregation, which keeps a best-selling product from gathering its
+    lines in one task, and only those sums meet the products table. Lines
+    of unknown orders or products are left out.
+
+    Columns: product_line, year, order_lines, units, revenue.
+    """
+    lines = tables.orderdetails.select(
+        "orderNumber", "productCode", "quantityOrdered", "priceEach"
+    ).join(
+        tables.customer_orders.select("orderNumber", F.year("orderDate").alias("year")),
+        "orderNumber",
+    )
+    once = lines.groupBy("orderNumber", "productCode", "year").agg(
+        F.first("quantityOrdered").alias("units"), F.first("priceEach").alias("price")
+    )
+    per_product = once.groupBy("productCode", "year").agg(
+        F.count(F.lit(1)).alias("order_lines"),
+        F.sum("units").alias("units"),
+        F.sum(F.col("units") * F.col("price")).alias("revenue"),
+    )
+    return (
+        per_product.join(tables.products.select("productCode", "productLine"), "productCode")
+        .groupBy(F.col("productLine").alias("product_line"), "year")
+        .agg(
+            F.sum("order_lines").alias("order_lines"),
+            F.sum("units").alias("units"),
+            F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
+        )
+    )
