@@ -48,8 +48,10 @@ def staff_without_payments(tables: SalesTables, office: int = 6) -> DataFrame:
 
     The office code is read as a number, so ``'06'`` is office 6 and a code
     such as ``'7B'`` is no office number at all. The office's staff select
-    their customers first, those customers select their dated payments, so
-    only one office's share of customers and payments is ever shuffled.
+    their customers first and those customers select their dated payments,
+    so the payments are filtered against one office's customers (broadcast
+    when adaptive execution measures them small) instead of all payments
+    being reduced and shuffled.
 
     Returns the employees rows unchanged, every column in table order.
     """
