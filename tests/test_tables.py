@@ -43,3 +43,14 @@ def test_extra_columns_pass_through_star_reports(spark):
     out = plans.customers_by_street_and_credit(t2)
     assert out.columns[-1] == "loyaltyTier"
     assert out.columns[:-1] == t.customers.columns
+
+
+def test_catalog_tables_are_read_by_name(spark):
+    from diecast.sources.tables import load_catalog_tables
+
+    t = edge_tables(spark)
+    for name in t.names():
+        t.table(name).createOrReplaceGlobalTempView(name)
+    from_catalog = load_catalog_tables(spark, "global_temp")
+    assert plans.payment_summary(from_catalog).collect() == plans.payment_summary(t).collect()
+    assert from_catalog.offices.count() == 7
