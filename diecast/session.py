@@ -50,9 +50,15 @@ def build_session(app_name: str = "diecast", master: str | None = None,
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
+    settings = {**RECOMMENDED_CONF, **(extra or {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if spark.sparkContext.master.startswith("local") and initial not in (extra or {}):
+        # One machine: a few shuffle partitions per core are plenty.
+        spark.conf.set(initial, str(4 * spark.sparkContext.defaultParallelism))
+    return spark
 
 
 def shared_dir(spark: SparkSession) -> str:
