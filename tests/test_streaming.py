@@ -54,3 +54,17 @@ def test_orders_stream_counts_late_rows_in_their_month(spark, data_root, scratch
     tables = load_tables(spark, folder)
     assert bag(rows_of(spark.read.parquet(out))) == bag(rows_of(plans.orders_by_month(tables)))
     assert sum(r[1] for r in rows_of(spark.read.parquet(out))) == orders.count()
+
+
+def test_orders_arriving_late_count_in_their_month(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    tables = load_tables(spark, f"{data_root}/sf0.01")
+    orders = tables.customer_orders
+    incoming, out, ckpt = f"{scratch}/incoming", f"{scratch}/out", f"{scratch}/ckpt"
+    # Newest orders land first; the oldest year arrives last, as a late batch.
+    for part in [F.year("orderDate") == 2005, F.year("orderDate") == 2004, F.year("orderDate") <= 2003]:
+        orders.where(part).coalesce(1).write.mode("append").parquet(incoming)
+    q = start_orders_by_month(spark, incoming, out, ckpt, files_per_trigger=1)
+    q.awaitTermination()
+    assert bag(rows_of(spark.read.parquet(out))) == bag(rows_of(plans.orders_by_month(tables)))
