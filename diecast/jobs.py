@@ -21,124 +21,49 @@ from diecast.sources.tables import load_tables, table_path
 from diecast.streaming import totals
 
 
-def costliest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.costliest_products(load_tables(spark, tables_dir))
-
-
-def customers_by_street_and_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.customers_by_street_and_credit(load_tables(spark, tables_dir))
-
-
-def frequently_ordered_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.frequently_ordered_products(load_tables(spark, tables_dir))
-
-
-def large_payments_in_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.large_payments_in_year(load_tables(spark, tables_dir))
-
-
-def payments_by_office_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.payments_by_office_city(load_tables(spark, tables_dir))
-
-
-def payers_around_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.payers_around_date(load_tables(spark, tables_dir))
-
-
-def products_by_description(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.products_by_description(load_tables(spark, tables_dir))
-
-
-def unassigned_staff_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.unassigned_staff_names(load_tables(spark, tables_dir))
-
-
-def staff_without_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.staff_without_payments(load_tables(spark, tables_dir))
-
-
-def office_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.office_headcount(load_tables(spark, tables_dir))
-
-
-def orders_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.orders_by_month(load_tables(spark, tables_dir))
-
-
-def reps_with_large_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.reps_with_large_payments(load_tables(spark, tables_dir))
-
-
-def unassigned_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.unassigned_staff(load_tables(spark, tables_dir))
-
-
-def oldest_order_age(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.oldest_order_age(load_tables(spark, tables_dir))
-
-
-def payment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.payment_summary(load_tables(spark, tables_dir))
-
-
-def reps_with_small_payers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.reps_with_small_payers(load_tables(spark, tables_dir))
-
-
-def payment_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.payment_bands(load_tables(spark, tables_dir))
-
-
-def branch_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.branch_directory(load_tables(spark, tables_dir))
-
-
-def customer_rep_office(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.customer_rep_office(load_tables(spark, tables_dir))
-
-
-def staff_with_boss(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.staff_with_boss(load_tables(spark, tables_dir))
-
-
-def receipts_by_office_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.receipts_by_office_city(load_tables(spark, tables_dir))
-
-
-def product_line_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.product_line_buyers(load_tables(spark, tables_dir))
-
-
-def cities_by_rep_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.cities_by_rep_load(load_tables(spark, tables_dir))
-
-
-def line_orders_by_order_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.line_orders_by_order_count(load_tables(spark, tables_dir))
-
-
-def customers_by_city_and_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.customers_by_city_and_status(load_tables(spark, tables_dir))
-
-
-def orders_by_month_in_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.orders_by_month_in_year(load_tables(spark, tables_dir))
-
-
-def office_city_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.office_city_summary(load_tables(spark, tables_dir))
-
-
-def sales_by_product_line(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.sales_by_product_line(load_tables(spark, tables_dir))
+def on_tables(query: Callable[..., DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """``query`` (a function of the tables) as a job over a folder of tables."""
 
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return query(load_tables(spark, tables_dir))
 
-def validate_sales_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.validate_sales_tables(load_tables(spark, tables_dir))
+    job.__name__ = query.__name__
+    job.__qualname__ = query.__qualname__
+    job.__doc__ = query.__doc__
+    return job
 
 
-def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.orphan_references(load_tables(spark, tables_dir))
+# The reports and data-quality jobs, one job each.
+costliest_products = on_tables(plans.costliest_products)
+customers_by_street_and_credit = on_tables(plans.customers_by_street_and_credit)
+frequently_ordered_products = on_tables(plans.frequently_ordered_products)
+large_payments_in_year = on_tables(plans.large_payments_in_year)
+payments_by_office_city = on_tables(plans.payments_by_office_city)
+payers_around_date = on_tables(plans.payers_around_date)
+products_by_description = on_tables(plans.products_by_description)
+unassigned_staff_names = on_tables(plans.unassigned_staff_names)
+staff_without_payments = on_tables(plans.staff_without_payments)
+office_headcount = on_tables(plans.office_headcount)
+orders_by_month = on_tables(plans.orders_by_month)
+reps_with_large_payments = on_tables(plans.reps_with_large_payments)
+unassigned_staff = on_tables(plans.unassigned_staff)
+oldest_order_age = on_tables(plans.oldest_order_age)
+payment_summary = on_tables(plans.payment_summary)
+reps_with_small_payers = on_tables(plans.reps_with_small_payers)
+payment_bands = on_tables(plans.payment_bands)
+branch_directory = on_tables(plans.branch_directory)
+customer_rep_office = on_tables(plans.customer_rep_office)
+staff_with_boss = on_tables(plans.staff_with_boss)
+receipts_by_office_city = on_tables(plans.receipts_by_office_city)
+product_line_buyers = on_tables(plans.product_line_buyers)
+cities_by_rep_load = on_tables(plans.cities_by_rep_load)
+line_orders_by_order_count = on_tables(plans.line_orders_by_order_count)
+customers_by_city_and_status = on_tables(plans.customers_by_city_and_status)
+orders_by_month_in_year = on_tables(plans.orders_by_month_in_year)
+office_city_summary = on_tables(plans.office_city_summary)
+sales_by_product_line = on_tables(plans.sales_by_product_line)
+validate_sales_tables = on_tables(plans.validate_sales_tables)
+orphan_references = on_tables(plans.orphan_references)
 
 
 def run_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,18 +101,6 @@ def orders_by_month_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(output)
 
 
-def on_tables(query: Callable[..., DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
-    """``query`` (a function of the tables) as a job over a folder of tables."""
-
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return query(load_tables(spark, tables_dir))
-
-    job.__name__ = query.__name__
-    job.__qualname__ = query.__qualname__
-    job.__doc__ = query.__doc__
-    return job
-
-
 # The single-construct queries, one job each.
 scan_table = on_tables(clauses.scan_table)
 project_alias = on_tables(clauses.project_alias)
