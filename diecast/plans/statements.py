@@ -14,12 +14,12 @@ from importlib import resources
 from diecast.plans import REPORTS
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The SQL text stating report ``name`` with its default parameters."""
     return resources.files("diecast.plans").joinpath("sql", f"{name}.sql").read_text()
 
 
-def reference_names() -> list[str]:
+def statement_names() -> list[str]:
     """Reports that have a SQL statement."""
     folder = resources.files("diecast.plans").joinpath("sql")
     return sorted(p.name[: -len(".sql")] for p in folder.iterdir() if p.name.endswith(".sql"))
@@ -28,7 +28,7 @@ def reference_names() -> list[str]:
 def _run_all_reports_sql() -> str:
     parts = [
         f"SELECT '{name}' AS report, "
-        f"(SELECT count(*) FROM ({reference_sql(name)}\n) t) AS row_count"
+        f"(SELECT count(*) FROM ({sql_statement(name)}\n) t) AS row_count"
         for name in REPORTS
     ]
     return "\nUNION ALL\n".join(parts)

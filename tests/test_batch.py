@@ -56,7 +56,7 @@ def test_failed_report_leaves_no_folder(spark, scratch):
 
 
 def test_counts_match_the_sql_statement(spark, data_root, scratch):
-    from diecast.plans.reference import RUN_ALL_REPORTS_SQL
+    from diecast.plans.statements import RUN_ALL_REPORTS_SQL
     from diecast.sources.tables import load_tables
     from tests.helpers import duckdb_views
 

@@ -8,7 +8,7 @@ import pytest
 
 from diecast import plans
 from diecast.plans.clauses import CLAUSES
-from diecast.plans.reference import reference_sql
+from diecast.plans.statements import sql_statement
 from diecast.sources.tables import load_tables
 from tests.helpers import bag, duckdb_rows, duckdb_views, rows_of
 from tests.random_tables import write_random_tables
@@ -37,7 +37,7 @@ def test_report_matches_sql(random_db, name):
         report = plans.oldest_order_age(tables, as_of=dt.date.today())
     else:
         report = REPORTS[name](tables)
-    assert bag(rows_of(report)) == bag(duckdb_rows(con, reference_sql(name)))
+    assert bag(rows_of(report)) == bag(duckdb_rows(con, sql_statement(name)))
 
 
 def test_random_databases_are_not_trivial(random_db):
@@ -57,4 +57,4 @@ def one_random_db(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", sorted(CLAUSES))
 def test_single_construct_query_matches_sql(one_random_db, name):
     tables, con = one_random_db
-    assert bag(rows_of(CLAUSES[name](tables))) == bag(duckdb_rows(con, reference_sql(name)))
+    assert bag(rows_of(CLAUSES[name](tables))) == bag(duckdb_rows(con, sql_statement(name)))

@@ -12,7 +12,7 @@ import pytest
 
 from diecast import plans
 from diecast.plans.clauses import CLAUSES
-from diecast.plans.reference import reference_sql
+from diecast.plans.statements import sql_statement
 from diecast.sources.tables import load_tables
 from tests.helpers import bag, duckdb_rows, duckdb_views, rows_of
 
@@ -40,6 +40,6 @@ def test_report_matches_sql(table_set, name):
     if name == "oldest_order_age":
         report = plans.oldest_order_age(tables, as_of=dt.date.today())
     got = rows_of(report)
-    want = duckdb_rows(con, reference_sql(name))
+    want = duckdb_rows(con, sql_statement(name))
     assert bag(got) == bag(want)
-    assert report.columns == [d[0] for d in con.execute(reference_sql(name)).description]
+    assert report.columns == [d[0] for d in con.execute(sql_statement(name)).description]
