@@ -135,13 +135,17 @@ def start_receipts_by_office_city(
     files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    broadcast_rows: int = 2_000_000,
 ) -> StreamingQuery:
     """Start keeping ``output_path`` equal to the payment totals per city.
 
     The customer -> city mapping is computed once from the fixed tables and
     written to a new folder under the session's shared checkpoint folder, so
     every micro-batch joins a narrow two-column table instead of re-joining
-    customers, employees and offices.
+    customers, employees and offices. If the written mapping has at most
+    ``broadcast_rows`` rows (about 30 bytes each) it is broadcast, and each
+    micro-batch joins it in place; beyond that, each micro-batch shuffles
+    against it.
 
     With ``available_now`` the query consumes what has arrived and stops;
     otherwise it keeps running (every ``processing_time`` if given).
@@ -150,6 +154,10 @@ def start_receipts_by_office_city(
     mapping_path = work_dir(spark, "customer-cities")
     customer_cities(tables).write.mode("errorifexists").parquet(mapping_path)
     mapping = spark.read.parquet(mapping_path)
+    if mapping.count() <= broadcast_rows:
+        # Counted from the Parquet footers just written: small enough to
+        # ship to every executor once, so micro-batches join without a shuffle.
+        mapping = F.broadcast(mapping)
     totals = receipts_by_office_city_totals(
         payment_stream(spark, payments_source, files_per_trigger), mapping
     )

@@ -68,3 +68,31 @@ def test_orders_arriving_late_count_in_their_month(spark, data_root, scratch):
     q = start_orders_by_month(spark, incoming, out, ckpt, files_per_trigger=1)
     q.awaitTermination()
     assert bag(rows_of(spark.read.parquet(out))) == bag(rows_of(plans.orders_by_month(tables)))
+
+
+def test_small_mapping_is_broadcast_and_large_one_is_not(spark, data_root, scratch):
+    import contextlib
+    import io
+
+    folder = f"{data_root}/sf0.01"
+    tables = load_tables(spark, folder)
+
+    def plan_of(broadcast_rows, name):
+        q = start_receipts_by_office_city(
+            spark, table_path(folder, "payments"), tables, f"{scratch}/{name}/out",
+            f"{scratch}/{name}/ckpt", broadcast_rows=broadcast_rows,
+        )
+        q.awaitTermination()
+        buffer = io.StringIO()
+        with contextlib.redirect_stdout(buffer):
+            q.explain()
+        return buffer.getvalue()
+
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    saved = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # no size-based broadcast: only the explicit one
+    try:
+        assert "BroadcastHashJoin" in plan_of(2_000_000, "small")
+        assert "BroadcastHashJoin" not in plan_of(0, "large")
+    finally:
+        spark.conf.set(key, saved)
