@@ -26,6 +26,7 @@ EXTRA_REPORTS = {
     "orders_by_month_in_year": plans.orders_by_month_in_year,
     "office_city_summary": plans.office_city_summary,
     "sales_by_product_line": plans.sales_by_product_line,
+    "late_shipments": plans.late_shipments,
     "validate_sales_tables": plans.validate_sales_tables,
     "orphan_references": plans.orphan_references,
 }

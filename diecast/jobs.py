@@ -62,6 +62,7 @@ customers_by_city_and_status = on_tables(plans.customers_by_city_and_status)
 orders_by_month_in_year = on_tables(plans.orders_by_month_in_year)
 office_city_summary = on_tables(plans.office_city_summary)
 sales_by_product_line = on_tables(plans.sales_by_product_line)
+late_shipments = on_tables(plans.late_shipments)
 validate_sales_tables = on_tables(plans.validate_sales_tables)
 orphan_references = on_tables(plans.orphan_references)
 

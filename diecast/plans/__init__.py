@@ -17,6 +17,7 @@ from diecast.plans.customers import (
 )
 from diecast.plans.orders import (
     customers_by_city_and_status,
+    late_shipments,
     line_orders_by_order_count,
     oldest_order_age,
     orders_by_month,
@@ -94,6 +95,7 @@ __all__ = [
     "customers_by_street_and_credit",
     "frequently_ordered_products",
     "large_payments_in_year",
+    "late_shipments",
     "line_orders_by_order_count",
     "office_city_summary",
     "office_headcount",

@@ -143,3 +143,23 @@ def customers_by_city_and_status(tables: SalesTables) -> DataFrame:
             F.col("status").alias("order_status"),
         )
     )
+
+
+def late_shipments(tables: SalesTables) -> DataFrame:
+    """Orders shipped after the date the customer required them, and by how
+    many days.
+
+    A filter over orders alone (unshipped orders, with no shipped date, are
+    not late yet), so it runs as one scan with no shuffle.
+
+    Columns: orderNumber, customerNumber, status, requiredDate, shippedDate,
+    days_late.
+    """
+    return tables.customer_orders.where(F.col("shippedDate") > F.col("requiredDate")).select(
+        "orderNumber",
+        "customerNumber",
+        "status",
+        "requiredDate",
+        "shippedDate",
+        F.datediff("shippedDate", "requiredDate").cast("bigint").alias("days_late"),
+    )
