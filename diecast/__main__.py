@@ -27,6 +27,7 @@ EXTRA_REPORTS = {
     "office_city_summary": plans.office_city_summary,
     "sales_by_product_line": plans.sales_by_product_line,
     "late_shipments": plans.late_shipments,
+    "top_paying_customers": plans.top_paying_customers,
     "validate_sales_tables": plans.validate_sales_tables,
     "orphan_references": plans.orphan_references,
 }

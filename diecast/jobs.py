@@ -63,6 +63,7 @@ orders_by_month_in_year = on_tables(plans.orders_by_month_in_year)
 office_city_summary = on_tables(plans.office_city_summary)
 sales_by_product_line = on_tables(plans.sales_by_product_line)
 late_shipments = on_tables(plans.late_shipments)
+top_paying_customers = on_tables(plans.top_paying_customers)
 validate_sales_tables = on_tables(plans.validate_sales_tables)
 orphan_references = on_tables(plans.orphan_references)
 

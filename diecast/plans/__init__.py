@@ -32,6 +32,7 @@ from diecast.plans.payments import (
     receipts_by_office_city,
     reps_with_large_payments,
     reps_with_small_payers,
+    top_paying_customers,
 )
 from diecast.plans.products import (
     costliest_products,
@@ -115,6 +116,7 @@ __all__ = [
     "sales_by_product_line",
     "staff_with_boss",
     "staff_without_payments",
+    "top_paying_customers",
     "unassigned_staff",
     "unassigned_staff_names",
     "validate_sales_tables",

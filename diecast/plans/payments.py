@@ -225,3 +225,28 @@ def reps_with_small_payers(tables: SalesTables, max_amount: float = 3000) -> Dat
         .join(per_rep, "employeeNumber")
         .orderBy(F.desc("customers"), "employeeNumber")
     )
+
+
+def top_paying_customers(tables: SalesTables, n: int = 10) -> DataFrame:
+    """The ``n`` customers who paid the most in total, largest first.
+
+    Payments are summed per customer (a partial aggregate, so the largest
+    customer is one row per task); the top ``n`` are then picked by Spark's
+    take-ordered plan, which keeps ``n`` rows per task and merges them, so
+    no task ever sorts all customers. Ties on the total go to the lower
+    customer number; payments of unknown customers or with no amount are
+    left out.
+
+    Columns: customerNumber, customerName, total_money.
+    """
+    totals = (
+        tables.payments.where(F.col("amount").isNotNull())
+        .groupBy("customerNumber")
+        .agg(total("amount").alias("total_money"))
+    )
+    return (
+        totals.join(tables.customers.select("customerNumber", "customerName"), "customerNumber")
+        .select("customerNumber", "customerName", "total_money")
+        .orderBy(F.desc("total_money"), "customerNumber")
+        .limit(n)
+    )
