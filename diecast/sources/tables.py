@@ -11,6 +11,7 @@ import threading
 from collections.abc import Callable
 from typing import Union
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -115,7 +116,16 @@ def load_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> SalesTa
     """
 
     def reader(name: str) -> Callable[[], DataFrame]:
-        return lambda: spark.read.format(fmt).load(table_path(root, name, fmt))
+        def read() -> DataFrame:
+            path = table_path(root, name, fmt)
+            try:
+                return spark.read.format(fmt).load(path)
+            except AnalysisException as err:
+                if "PATH_NOT_FOUND" in str(err):
+                    raise FileNotFoundError(f"table {name!r}: nothing at {path}") from err
+                raise
+
+        return read
 
     return SalesTables(**{name: reader(name) for name in SalesTables.names()})
 

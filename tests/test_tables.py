@@ -54,3 +54,10 @@ def test_catalog_tables_are_read_by_name(spark):
     from_catalog = load_catalog_tables(spark, "global_temp")
     assert plans.payment_summary(from_catalog).collect() == plans.payment_summary(t).collect()
     assert from_catalog.offices.count() == 7
+
+
+def test_missing_table_is_named(spark, scratch):
+    tables = load_tables(spark, scratch)
+    with pytest.raises(FileNotFoundError) as err:
+        tables.payments
+    assert "payments" in str(err.value)
