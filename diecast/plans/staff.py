@@ -160,8 +160,11 @@ def cities_by_rep_load(tables: SalesTables, n_customers: int = 5) -> DataFrame:
             .select("employeeNumber")
         )
         loaded = employees.join(loads, "employeeNumber", "left_semi")
-    else:
+    elif n_customers == 0:
         loaded = employees.join(rep_set(tables.customers), "employeeNumber", "left_anti")
+    else:
+        # No employee has a negative number of customers.
+        loaded = employees.where(F.lit(False))
     offices = tables.offices.join(key_set(loaded, "officeCode"), "officeCode", "left_semi")
     return offices.groupBy(ci("city")).agg(F.min("city").alias("office_city")).select(
         "office_city"
