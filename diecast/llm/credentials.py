@@ -115,15 +115,25 @@ def rule_spans(rule: Rule, text: Column) -> Column:
     return F.aggregate(matches, nothing, add)["spans"]
 
 
-def redact(text: Column, mark: str = "[SECRET]", rules: Sequence[Rule] = RULES) -> Column:
-    """``text`` with every secret replaced by ``mark``; null stays null."""
+def redact(texts: DataFrame, text: str, mark: str = "[SECRET]",
+           rules: Sequence[Rule] = RULES) -> DataFrame:
+    """``texts`` with every secret in the column ``text`` replaced by ``mark``.
+
+    Rules work one after the other on what the one before left; all other
+    columns, and null texts, stay as they are.
+    """
+    bits = "bits"
+    while bits in texts.columns:
+        bits += "_"
+    rows = texts.withColumn(bits, posting_bits(F.col(text), rules))
     for rule in rules:
-        between, found, kept = _matches(_searchable(rule), text)
+        between, found, kept = _matches(_searchable(rule), F.col(text))
         shown = F.zip_with(found, kept, lambda match, secret: F.when(secret, F.lit(mark)).otherwise(match))
         joined = F.array_join(F.zip_with(
             between, shown, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-        text = F.when(text.rlike(_searchable(rule).pattern), joined).otherwise(text)
-    return text
+        matches = is_candidate(rule, F.col(bits), rules) & F.col(text).rlike(_searchable(rule).pattern)
+        rows = rows.withColumn(text, F.when(matches, joined).otherwise(F.col(text)))
+    return rows.drop(bits)
 
 
 def find_secrets(texts: DataFrame, key: str, text: str, rules: Sequence[Rule] = RULES) -> DataFrame:
