@@ -46,10 +46,8 @@ def fold_events(events: DataFrame) -> DataFrame:
     message = Window.partitionBy("conversation", "message")
     before = (Window.partitionBy("conversation").orderBy("message")
               .rowsBetween(Window.unboundedPreceding, -1))
-    # Dealt by conversation once, which serves all that follows.
     return (
-        events.repartition("conversation")
-        .withColumn("since", F.max(F.when(began, F.col("sequence"))).over(message))
+        events.withColumn("since", F.max(F.when(began, F.col("sequence"))).over(message))
         .groupBy("conversation", "message")
         .agg(
             F.min("sequence").alias("started"),
