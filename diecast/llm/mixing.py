@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from diecast.llm.running import running_total
+from diecast.llm.storage import written
 
 #: Node of a level -> target weight; nodes that are not listed weigh 1.
 Weights = Mapping[str, float]
@@ -100,8 +101,9 @@ def mix(texts: DataFrame, key: str, text: str, levels: Mapping[str, Column],
     share a key.
     """
     names = list(levels)
-    rows = texts.select(F.col(key).alias("key"), *[c.alias(n) for n, c in levels.items()],
-                        token_count(F.col(text)).alias("tokens"))
+    # Read and counted once; from here on no text is needed.
+    rows = written(texts.select(F.col(key).alias("key"), *[c.alias(n) for n, c in levels.items()],
+                                token_count(F.col(text)).alias("tokens")), "mixture")
     sizes = rows.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     budgets = leaf_budgets(sizes, names, weights or {}, share, epochs)
     # Whole epochs first; the last one is cut where the budget ends.
