@@ -62,7 +62,9 @@ def main(argv: list[str] | None = None) -> int:
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
         else:
-            df.show(n=1000, truncate=False)
+            print(*df.columns, sep="\t")
+            for row in df.toLocalIterator():  # one partition at a time, all rows
+                print(*row, sep="\t")
     elif args.command == "run-all":
         run_all_reports(tables, args.out, as_of=args.as_of).show(n=100, truncate=False)
     elif args.command == "check":

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from diecast import plans
 from diecast.plans import clauses
 from diecast.plans.batch import run_all_reports as _run_all_reports
-from diecast.session import work_dir
+from diecast.session import job_dir
 from diecast.sources.tables import load_tables, table_path
 from diecast.streaming import totals
 
@@ -69,16 +69,16 @@ orphan_references = on_tables(plans.orphan_references)
 
 
 def run_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write all twenty-five reports under a new folder in the shared
-    checkpoint folder; returns the row count of each."""
-    out = work_dir(spark, "reports")
+    """Write all twenty-five reports to the job's folder in the shared
+    checkpoint folder, in place of earlier ones; returns the row count of each."""
+    out = job_dir(spark, "reports", tables_dir)
     return _run_all_reports(load_tables(spark, tables_dir), out)
 
 
 def receipts_by_office_city_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the payments table through the running city totals until it
-    is consumed, then read the totals table."""
-    root = work_dir(spark, "receipts-stream")
+    is consumed, then read the totals table. Run again, it takes up what is new."""
+    root = job_dir(spark, "receipts-stream", tables_dir)
     output = f"{root}/totals"
     query = totals.start_receipts_by_office_city(
         spark,
@@ -93,8 +93,8 @@ def receipts_by_office_city_stream(spark: SparkSession, tables_dir: str) -> Data
 
 def orders_by_month_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the orders table through the running month counts until it is
-    consumed, then read the counts table."""
-    root = work_dir(spark, "orders-stream")
+    consumed, then read the counts table. Run again, it takes up what is new."""
+    root = job_dir(spark, "orders-stream", tables_dir)
     output = f"{root}/totals"
     query = totals.start_orders_by_month(
         spark, table_path(tables_dir, "customer_orders"), output, f"{root}/checkpoint"

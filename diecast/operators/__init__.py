@@ -2,6 +2,7 @@
 
 from diecast.operators.relations import (
     book,
+    column,
     customer_offices,
     key_set,
     office_cities,
@@ -15,6 +16,7 @@ from diecast.operators.relations import (
 
 __all__ = [
     "book",
+    "column",
     "customer_offices",
     "key_set",
     "office_cities",

@@ -15,6 +15,12 @@ from diecast.functions.text import ci, text_equals
 from diecast.sources.tables import SalesTables
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, which may hold dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+
 def key_set(df: DataFrame, column: str, name: str | None = None) -> DataFrame:
     """Distinct non-NULL values of one column, as a one-column DataFrame.
 

@@ -1,9 +1,8 @@
 """Run every standing report over one load of the tables and keep the output.
 
-Each report is first computed whole into the session's checkpoint folder
-(shared by all executors, so a lost executor costs only a task retry). Only
-a report that finished is then written over its folder, so a failing report
-never leaves a partial folder behind and keeps its previous output.
+Each report is written once, to a new folder beside its own, which takes its
+place only when complete. A report that fails, while computing or while
+writing, leaves no partial folder and keeps its previous output.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from diecast.plans import REPORTS, Report
-from diecast.session import shared_dir
+from diecast.sources.output import replace_table
 from diecast.sources.tables import SalesTables
 
 RESULT_SCHEMA = StructType(
@@ -35,12 +34,11 @@ class ReportsFailed(RuntimeError):
 
 
 def write_report(spark: SparkSession, df: DataFrame, target: str) -> int:
-    """Compute ``df`` completely, then replace ``target`` with its rows.
+    """Replace ``target`` with the rows of ``df``.
 
     Returns the number of rows written, read back from the Parquet footers.
     """
-    done = df.checkpoint(eager=True)
-    done.write.mode("overwrite").parquet(target)
+    replace_table(df, target)
     return spark.read.parquet(target).count()
 
 
@@ -62,7 +60,6 @@ def run_all_reports(
     Columns: report, row_count.
     """
     spark = tables.customers.sparkSession
-    shared_dir(spark)
     chosen = dict(REPORTS if reports is None else reports)
     root = output_root.rstrip("/")
 

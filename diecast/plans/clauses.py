@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from diecast.functions.dates import completed_years, month_name
 from diecast.functions.money import money, payment_band, total
 from diecast.functions.text import full_name, text_contains, text_differs, text_equals
-from diecast.operators.relations import key_set, rep_set, rows_at_extreme, staff
+from diecast.operators.relations import column, key_set, rep_set, rows_at_extreme, staff
 from diecast.plans.customers import customers_by_street_and_credit
 from diecast.plans.orders import orders_by_month
 from diecast.sources.tables import SalesTables
@@ -46,7 +46,7 @@ def project_star(tables: SalesTables) -> DataFrame:
     products = tables.products
     return products.join(
         tables.productlines.select("productLine"), "productLine", "left_semi"
-    ).select(*products.columns)
+    ).select(*map(column, products.columns))
 
 
 # Filters and predicates
@@ -94,16 +94,19 @@ def filter_between(tables: SalesTables) -> DataFrame:
 
 def filter_is_null(tables: SalesTables) -> DataFrame:
     """Rows whose outer-joined partner is NULL: employees who are nobody's
-    sales rep, written as the anti join it amounts to."""
-    return tables.employees.join(rep_set(tables.customers), "employeeNumber", "left_anti").select(
-        "employeeNumber", "firstName", "lastName"
+    sales rep."""
+    reps = rep_set(tables.customers).withColumn("isRep", F.lit(True))
+    return (
+        tables.employees.join(reps, "employeeNumber", "left")
+        .where(F.col("isRep").isNull())
+        .select("employeeNumber", "firstName", "lastName")
     )
 
 
 def filter_numeric_code(tables: SalesTables, office: int = 7) -> DataFrame:
     """A text code compared with a number: employees of office 7, where a
     code such as ``7B`` is not a number and never matches."""
-    return tables.employees.where(F.col("officeCode").try_cast("double") == F.lit(float(office)))
+    return tables.employees.where(F.col("officeCode").try_cast("decimal(38,10)") == F.lit(office))
 
 
 def filter_scalar_subquery(tables: SalesTables) -> DataFrame:
@@ -187,7 +190,7 @@ def join_anti_two_hop(tables: SalesTables) -> DataFrame:
         "salesRepEmployeeNumber",
         "employeeNumber",
     )
-    return employees.join(paid_reps, "employeeNumber", "left_anti").select(*employees.columns)
+    return employees.join(paid_reps, "employeeNumber", "left_anti").select(*map(column, employees.columns))
 
 
 def join_semi_in_subquery(tables: SalesTables) -> DataFrame:
@@ -199,7 +202,7 @@ def join_semi_in_subquery(tables: SalesTables) -> DataFrame:
         .select("employeeNumber")
     )
     employees = tables.employees
-    return employees.join(five, "employeeNumber", "left_semi").select(*employees.columns)
+    return employees.join(five, "employeeNumber", "left_semi").select(*map(column, employees.columns))
 
 
 # Aggregates

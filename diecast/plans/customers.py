@@ -19,9 +19,7 @@ def customers_by_street_and_credit(
     ``min_credit``. Returns the customers rows unchanged."""
     customers = tables.customers
     street = text_contains("addressLine1", a) | text_contains("addressLine1", b)
-    return customers.where(street & (F.col("creditLimit") > money(min_credit))).select(
-        *customers.columns
-    )
+    return customers.where(street & (F.col("creditLimit") > money(min_credit)))
 
 
 def customer_rep_office(tables: SalesTables, customer: str = "Atelier graphique") -> DataFrame:

@@ -230,8 +230,8 @@ def reps_with_small_payers(tables: SalesTables, max_amount: float = 3000) -> Dat
 def top_paying_customers(tables: SalesTables, n: int = 10) -> DataFrame:
     """The ``n`` customers who paid the most in total, largest first.
 
-    Payments are summed per customer (a partial aggregate, so the largest
-    customer is one row per task); the top ``n`` are then picked by Spark's
+    Payments equal in customer and check number are copies and count once.
+    They are then summed per customer; the top ``n`` are then picked by Spark's
     take-ordered plan, which keeps ``n`` rows per task and merges them, so
     no task ever sorts all customers. Ties on the total go to the lower
     customer number; payments of unknown customers or with no amount are
@@ -241,6 +241,8 @@ def top_paying_customers(tables: SalesTables, n: int = 10) -> DataFrame:
     """
     totals = (
         tables.payments.where(F.col("amount").isNotNull())
+        .groupBy("customerNumber", "checkNumber")
+        .agg(F.max("amount").alias("amount"))
         .groupBy("customerNumber")
         .agg(total("amount").alias("total_money"))
     )

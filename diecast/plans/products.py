@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from diecast.functions.text import text_contains
-from diecast.operators.relations import rows_at_extreme
+from diecast.operators.relations import column, rows_at_extreme
 from diecast.sources.tables import SalesTables
 
 
@@ -69,7 +69,7 @@ def products_by_description(
     return (
         products.where(text_contains("productDescription", product_text))
         .join(lines, "productLine", "left_semi")
-        .select(*products.columns)
+        .select(*map(column, products.columns))
     )
 
 

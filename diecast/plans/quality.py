@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from diecast.operators.relations import sort_small
+from diecast.operators.relations import column, sort_small
 from diecast.sources.schemas import KEYS, REFERENCES, Reference
 from diecast.sources.tables import SalesTables
 
@@ -19,15 +19,20 @@ from diecast.sources.tables import SalesTables
 def key_counts(name: str, df: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """Per key value of one table: its rows and its distinct rows.
 
-    Two aggregations: rows are first grouped on every column (which keeps
-    each distinct row once with its multiplicity), then those groups are
-    grouped on the key. Both start with map-side partial aggregation, so a
-    row or key repeated a million times costs a million additions, not a
-    million shuffled rows.
+    Equal rows have equal keys, so rows are told apart within their key by a
+    64-bit hash of all columns: only keys and hashes are shuffled, never the
+    texts of a row. Both aggregations start on the map side, so a row or key
+    repeated a million times costs a million additions, not a million
+    shuffled rows.
 
     Columns: table_name, key_null, rows, distinct_rows.
     """
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    columns = [column(c) for c in df.columns]
+    # The hash passes over nulls, so where they stand is hashed as well.
+    row = F.xxhash64(*columns, *[c.isNull() for c in columns])
+    distinct_rows = (
+        df.select(*key, row.alias("_row")).groupBy(*key, "_row").agg(F.count(F.lit(1)).alias("_copies"))
+    )
     key_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
     return (
         distinct_rows.groupBy(*key)
@@ -82,13 +87,12 @@ def validate_sales_tables(tables: SalesTables) -> DataFrame:
 
 
 def orphan_count(tables: SalesTables, ref: Reference) -> DataFrame:
-    """Referencing and orphaned child rows of one reference, as two rows to add.
+    """Referencing and orphaned child rows of one reference, per child value.
 
     The child column is first reduced to (value, rows) pairs by a partial
     aggregate, so a value repeated on a third of the rows is one row per
-    task. The orphaned values are those pairs anti-joined with the parent
-    column, which needs no deduplication of the parent side; Spark reuses
-    the reduced child for both halves.
+    task. One left join with the distinct parent values then marks those
+    that have a parent.
 
     Columns: child, referencing_rows, orphan_rows.
     """
@@ -100,23 +104,20 @@ def orphan_count(tables: SalesTables, ref: Reference) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_rows"))
     )
     parents = tables.table(ref.parent_table).select(F.col(ref.parent_column).alias("_v"))
+    parents = parents.distinct().withColumn("_found", F.lit(True))
     zero = F.lit(0).cast("bigint")
-    referencing = per_value.select(
-        F.lit(ref.child).alias("child"), F.col("_rows").alias("referencing_rows"),
-        zero.alias("orphan_rows"),
-    )
-    orphaned = per_value.join(parents, "_v", "left_anti").select(
-        F.lit(ref.child).alias("child"), zero.alias("referencing_rows"),
-        F.col("_rows").alias("orphan_rows"),
+    return per_value.join(parents, "_v", "left").select(
+        F.lit(ref.child).alias("child"),
+        F.col("_rows").alias("referencing_rows"),
+        F.when(F.col("_found").isNull(), F.col("_rows")).otherwise(zero).alias("orphan_rows"),
     )
-    return referencing.unionByName(orphaned)
 
 
 def orphan_references(tables: SalesTables) -> DataFrame:
     """For each of the eight references, child rows and orphaned child rows.
 
     NULL child values are neither; repeated child rows count each time. The
-    sixteen partial counts are stacked and summed in one aggregation.
+    eight sets of counts are stacked and summed in one aggregation.
 
     Columns: child, parent, referencing_rows, orphan_rows.
     """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from diecast.functions.money import total
 from diecast.functions.text import ci, full_name, text_differs, text_equals
-from diecast.operators.relations import key_set, office_cities, rep_set, sort_small, staff
+from diecast.operators.relations import column, key_set, office_cities, rep_set, sort_small, staff
 from diecast.plans.payments import payments_per_customer
 from diecast.sources.tables import SalesTables
 
@@ -38,7 +38,7 @@ def unassigned_staff(tables: SalesTables, country: str = "USA") -> DataFrame:
     return (
         employees.join(offices, "officeCode", "left_semi")
         .join(rep_set(tables.customers), "employeeNumber", "left_anti")
-        .select(*employees.columns)
+        .select(*map(column, employees.columns))
     )
 
 
@@ -47,29 +47,22 @@ def staff_without_payments(tables: SalesTables, office: int = 6) -> DataFrame:
     payment; employees without customers qualify too.
 
     The office code is read as a number, so ``'06'`` is office 6 and a code
-    such as ``'7B'`` is no office number at all. The office's staff select
-    their customers first and those customers select their dated payments,
-    so the payments are filtered against one office's customers (broadcast
-    when adaptive execution measures them small) instead of all payments
-    being reduced and shuffled.
+    such as ``'7B'`` or ``'6D'`` is no office number at all. Dated payments
+    are first reduced to their customers, so a customer with very many of
+    them is one row per task before anything is shuffled.
 
     Returns the employees rows unchanged, every column in table order.
     """
     employees = tables.employees
     in_office = employees.where(
-        F.col("officeCode").try_cast("double") == F.lit(float(office))
+        F.col("officeCode").try_cast("decimal(38,10)") == F.lit(office)
     )
     their_customers = tables.customers.select(
         "customerNumber", F.col("salesRepEmployeeNumber").alias("employeeNumber")
     ).join(key_set(in_office, "employeeNumber"), "employeeNumber", "left_semi")
-    paid = key_set(
-        tables.payments.where(F.col("paymentDate").isNotNull())
-        .select("customerNumber")
-        .join(their_customers.select("customerNumber"), "customerNumber", "left_semi"),
-        "customerNumber",
-    )
+    paid = key_set(tables.payments.where(F.col("paymentDate").isNotNull()), "customerNumber")
     paid_reps = key_set(their_customers.join(paid, "customerNumber", "left_semi"), "employeeNumber")
-    return in_office.join(paid_reps, "employeeNumber", "left_anti").select(*employees.columns)
+    return in_office.join(paid_reps, "employeeNumber", "left_anti").select(*map(column, employees.columns))
 
 
 def office_headcount(tables: SalesTables) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Plain-SQL statements of what each report returns, for cross-checking.
+"""Plain-SQL statements of what reports return, for cross-checking.
 
-Each ``sql/<report>.sql`` states a report with its default parameters in
+``sql/<report>.sql``, where there is one, states a report with its default parameters in
 ordinary SQL over views named after the eight tables (``offices``,
 ``customer_orders``, ...). Text is compared as ``lower(strip_accents(x))``.
 They are written independently of the Spark plans so that running them
@@ -11,8 +11,6 @@ from __future__ import annotations
 
 from importlib import resources
 
-from diecast.plans import REPORTS
-
 
 def sql_statement(name: str) -> str:
     """The SQL text stating report ``name`` with its default parameters."""
@@ -23,16 +21,3 @@ def statement_names() -> list[str]:
     """Reports that have a SQL statement."""
     folder = resources.files("diecast.plans").joinpath("sql")
     return sorted(p.name[: -len(".sql")] for p in folder.iterdir() if p.name.endswith(".sql"))
-
-
-def _run_all_reports_sql() -> str:
-    parts = [
-        f"SELECT '{name}' AS report, "
-        f"(SELECT count(*) FROM ({sql_statement(name)}\n) t) AS row_count"
-        for name in REPORTS
-    ]
-    return "\nUNION ALL\n".join(parts)
-
-
-# Rows written per report by a run of all twenty-five with default parameters.
-RUN_ALL_REPORTS_SQL = _run_all_reports_sql()

@@ -8,6 +8,7 @@ and staged output.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -85,6 +86,14 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def job_dir(spark: SparkSession, purpose: str, tables_dir: str) -> str:
+    """The folder under the shared checkpoint folder where a job over
+    ``tables_dir`` keeps its output: the same one each time it runs in a
+    session."""
+    name = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark).rstrip('/')}/{purpose}-{name}"
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     base = shared_dir(spark).rstrip("/")

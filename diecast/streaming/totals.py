@@ -1,35 +1,48 @@
 """Running totals kept up to date while rows arrive as a stream.
 
 Both jobs are Structured Streaming aggregations in complete mode: the state
-holds one row per office city (or per month), however many rows stream by,
-and each micro-batch rewrites the small output table whole. Offsets and
-state live in the checkpoint folder, so a stopped job resumes where it left
-off without counting a row twice or missing one. No watermark is set: a
-late row still counts, in its own city or month.
+holds one row per paying customer (or per month), however many rows stream
+by, and each micro-batch replaces the small output table. Offsets and state
+live in the checkpoint folder, so a stopped job resumes where it left off
+without counting a row twice or missing one. No watermark is set, and files
+count however old they are when they arrive: a late row still counts.
 
 The state is split into ``spark.sql.shuffle.partitions`` parts when a query
-is first started (and kept on restart); the totals hold a few rows, so a
-small setting (tens) keeps each micro-batch to a few tasks.
+is first started (and kept on restart).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from diecast.functions.dates import month_name
 from diecast.functions.money import TOTAL_TYPE
 from diecast.operators.relations import customer_offices
-from diecast.sources.schemas import CUSTOMER_ORDERS, PAYMENTS
 from diecast.session import work_dir
-from diecast.sources.tables import SalesTables
+from diecast.sources.output import replace_table
+from diecast.sources.schemas import SCHEMAS
+from diecast.sources.tables import SalesTables, check_schema
+
+
+#: Files read by a micro-batch, unless told otherwise: a backlog is taken in
+#: steps that each end with an up-to-date output table.
+FILES_PER_BATCH = 1000
 
 
-def _overwrite(output_path: str):
+def _replace(output_path: str, finish: Callable[[DataFrame], DataFrame]):
+    """Writes what ``finish`` makes of a micro-batch over the last output."""
+    ours = False
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+        nonlocal ours
+        # Only tables that this query wrote itself are removed.
+        replace_table(finish(batch), output_path, remove_old=ours)
+        ours = True
 
     return write
 
@@ -40,11 +53,12 @@ def _start(
     checkpoint_path: str,
     available_now: bool,
     processing_time: str | None,
+    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
     writer = (
         totals.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_overwrite(output_path))
+        .foreachBatch(_replace(output_path, finish))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -56,23 +70,32 @@ def _start(
 def parquet_stream(
     spark: SparkSession,
     source: str,
-    schema: StructType,
+    table: str,
     files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Rows of the Parquet files under ``source``, as they arrive.
+    """Rows of ``table`` from the Parquet files under ``source``, as they arrive.
 
     ``source`` is normally a folder that new files land in. A single file is
     watched through its folder, restricted to that file's name. Files are
-    taken oldest first, ``files_per_trigger`` per micro-batch if given.
+    taken oldest first, ``files_per_trigger`` per micro-batch. If there are
+    files already, their columns are checked: ``SchemaMismatch`` names one
+    that is missing or of another type.
     """
-    reader = spark.readStream.schema(schema)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    name = source.rstrip("/").rsplit("/", 1)[-1]
-    listed = spark.read.schema(schema).parquet(source).inputFiles()
-    if len(listed) == 1 and listed[0].rstrip("/").endswith("/" + name):
-        folder = source.rstrip("/")[: -len(name)] or "."
-        return reader.option("pathGlobFilter", name).parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    try:
+        check_schema(table, spark.read.parquet(source))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # no file has arrived yet
+            raise
+    reader = (
+        spark.readStream.schema(SCHEMAS[table])
+        .option("maxFilesPerTrigger", files_per_trigger or FILES_PER_BATCH)
+        # By default, files a week older than the newest are never read.
+        .option("maxFileAge", "36500d")
+    )
+    if files.getFileStatus(path).isFile():
+        return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
     return reader.parquet(source)
 
 
@@ -80,14 +103,14 @@ def payment_stream(
     spark: SparkSession, source: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Payments arriving as Parquet files under ``source`` (a folder or file)."""
-    return parquet_stream(spark, source, PAYMENTS, files_per_trigger)
+    return parquet_stream(spark, source, "payments", files_per_trigger)
 
 
 def order_stream(
     spark: SparkSession, source: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Customer orders arriving as Parquet files under ``source``."""
-    return parquet_stream(spark, source, CUSTOMER_ORDERS, files_per_trigger)
+    return parquet_stream(spark, source, "customer_orders", files_per_trigger)
 
 
 def customer_cities(tables: SalesTables) -> DataFrame:
@@ -95,20 +118,28 @@ def customer_cities(tables: SalesTables) -> DataFrame:
     return customer_offices(tables).select("customerNumber", "cityKey")
 
 
-def receipts_by_office_city_totals(payments: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Streaming payment totals per office city (same rows as the batch report).
+def receipts_by_customer(payments: DataFrame) -> DataFrame:
+    """Streaming payment totals per customer: what the state keeps.
 
-    Each micro-batch of payments meets the fixed customer -> city ``mapping``
-    (see :func:`customer_cities`), a stream-static join; the state keeps one
-    running sum per city.
+    Payments are added up before they meet any other table, so a customer
+    with a third of them is one row per task.
+
+    Columns: customerNumber, paid.
+    """
+    return payments.groupBy("customerNumber").agg(F.sum("amount").alias("paid"))
+
+
+def receipts_by_office_city_totals(paid: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Totals per office city from totals per customer (same rows as the
+    batch report) and the customer -> city ``mapping`` (see
+    :func:`customer_cities`).
 
     Columns: office, total_money.
     """
     return (
-        payments.select("customerNumber", "amount")
-        .join(mapping, "customerNumber")
+        paid.join(mapping, "customerNumber")
         .groupBy("cityKey")
-        .agg(F.sum("amount").cast(TOTAL_TYPE).alias("total_money"))
+        .agg(F.sum("paid").cast(TOTAL_TYPE).alias("total_money"))
         .select(F.col("cityKey").alias("office"), "total_money")
     )
 
@@ -135,17 +166,13 @@ def start_receipts_by_office_city(
     files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
-    broadcast_rows: int = 2_000_000,
 ) -> StreamingQuery:
     """Start keeping ``output_path`` equal to the payment totals per city.
 
     The customer -> city mapping is computed once from the fixed tables and
     written to a new folder under the session's shared checkpoint folder, so
     every micro-batch joins a narrow two-column table instead of re-joining
-    customers, employees and offices. If the written mapping has at most
-    ``broadcast_rows`` rows (about 30 bytes each) it is broadcast, and each
-    micro-batch joins it in place; beyond that, each micro-batch shuffles
-    against it.
+    customers, employees and offices.
 
     With ``available_now`` the query consumes what has arrived and stops;
     otherwise it keeps running (every ``processing_time`` if given).
@@ -154,14 +181,11 @@ def start_receipts_by_office_city(
     mapping_path = work_dir(spark, "customer-cities")
     customer_cities(tables).write.mode("errorifexists").parquet(mapping_path)
     mapping = spark.read.parquet(mapping_path)
-    if mapping.count() <= broadcast_rows:
-        # Counted from the Parquet footers just written: small enough to
-        # ship to every executor once, so micro-batches join without a shuffle.
-        mapping = F.broadcast(mapping)
-    totals = receipts_by_office_city_totals(
-        payment_stream(spark, payments_source, files_per_trigger), mapping
+    paid = receipts_by_customer(payment_stream(spark, payments_source, files_per_trigger))
+    return _start(
+        paid, output_path, checkpoint_path, available_now, processing_time,
+        finish=lambda batch: receipts_by_office_city_totals(batch, mapping),
     )
-    return _start(totals, output_path, checkpoint_path, available_now, processing_time)
 
 
 def start_orders_by_month(

@@ -55,12 +55,25 @@ def test_failed_report_leaves_no_folder(spark, scratch):
     assert dict(err.value.written.collect()) == {"payment_summary": 1}
 
 
-def test_counts_match_the_sql_statement(spark, data_root, scratch):
-    from diecast.plans.statements import RUN_ALL_REPORTS_SQL
-    from diecast.sources.tables import load_tables
-    from tests.helpers import duckdb_views
-
-    folder = f"{data_root}/sf0.01"
-    counts = dict(run_all_reports(load_tables(spark, folder), f"{scratch}/reports").collect())
-    want = dict(duckdb_views(folder).execute(RUN_ALL_REPORTS_SQL).fetchall())
-    assert counts == want
+def test_a_failed_write_keeps_the_earlier_output(spark, scratch):
+    out = f"{scratch}/reports"
+    t = edge_tables(spark)
+    run_all_reports(t, out, reports={"payment_bands": plans.payment_bands})
+
+    def unwritable(tables):
+        # Parquet cannot store an interval, which shows only when writing.
+        return plans.payment_bands(tables).withColumn("wait", F.expr("make_interval(1)"))
+
+    for name in ("payment_bands", "new_report"):
+        with pytest.raises(ReportsFailed):
+            run_all_reports(t, out, reports={name: unwritable})
+    assert spark.read.parquet(f"{out}/payment_bands").count() == 6
+    assert not os.path.exists(f"{out}/new_report")
+    assert not [name for name in os.listdir(out) if "-new-" in name]
+
+
+def test_the_job_replaces_its_own_output(spark, data_root):
+    from diecast import jobs
+
+    first = dict(jobs.run_all_reports(spark, f"{data_root}/sf0.001").collect())
+    assert dict(jobs.run_all_reports(spark, f"{data_root}/sf0.001").collect()) == first

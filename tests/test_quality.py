@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from diecast import plans
 from tests.edge_tables import (
     CUSTOMERS, EMPLOYEES, ORDERDETAILS, PAYMENTS, edge_tables,
@@ -44,3 +46,14 @@ def test_orphans_counted_per_reference(spark):
         ("orderdetails.productCode", "products.productCode", 11, 0),
         ("products.productLine", "productlines.productLine", 4, 0),
     ])
+
+
+def test_extra_columns_may_have_any_name(spark):
+    t = edge_tables(spark)
+    odd = {n: t.table(n).withColumn("loyalty.tier", F.lit(1)).withColumn("a`b", F.lit(None).cast("string"))
+           for n in t.names()}
+    wide = plans.SalesTables(**odd)
+    assert rows_of(plans.validate_sales_tables(wide)) == rows_of(plans.validate_sales_tables(t))
+    for report in (plans.customers_by_street_and_credit, plans.unassigned_staff, plans.staff_without_payments,
+                   plans.products_by_description):
+        assert report(wide).count() == report(t).count()

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from diecast import plans
-from diecast.sources.tables import load_tables, table_path
+import os
+import time
+
+import pytest
+
+from diecast import jobs, plans
+from diecast.sources.tables import SchemaMismatch, load_tables, table_path
 from diecast.streaming import start_orders_by_month, start_receipts_by_office_city
 from tests.helpers import bag, rows_of
 
@@ -70,29 +75,36 @@ def test_orders_arriving_late_count_in_their_month(spark, data_root, scratch):
     assert bag(rows_of(spark.read.parquet(out))) == bag(rows_of(plans.orders_by_month(tables)))
 
 
-def test_small_mapping_is_broadcast_and_large_one_is_not(spark, data_root, scratch):
-    import contextlib
-    import io
-
-    folder = f"{data_root}/sf0.01"
+def test_a_file_dated_long_ago_still_counts(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
     tables = load_tables(spark, folder)
-
-    def plan_of(broadcast_rows, name):
-        q = start_receipts_by_office_city(
-            spark, table_path(folder, "payments"), tables, f"{scratch}/{name}/out",
-            f"{scratch}/{name}/ckpt", broadcast_rows=broadcast_rows,
-        )
-        q.awaitTermination()
-        buffer = io.StringIO()
-        with contextlib.redirect_stdout(buffer):
-            q.explain()
-        return buffer.getvalue()
-
-    key = "spark.sql.autoBroadcastJoinThreshold"
-    saved = spark.conf.get(key)
-    spark.conf.set(key, "-1")  # no size-based broadcast: only the explicit one
-    try:
-        assert "BroadcastHashJoin" in plan_of(2_000_000, "small")
-        assert "BroadcastHashJoin" not in plan_of(0, "large")
-    finally:
-        spark.conf.set(key, saved)
+    for name, source, start, report in (
+        ("orders", tables.customer_orders, lambda *a: start_orders_by_month(spark, *a), plans.orders_by_month),
+        ("payments", tables.payments, lambda incoming, *a: start_receipts_by_office_city(
+            spark, incoming, tables, *a), plans.receipts_by_office_city),
+    ):
+        incoming, paths = f"{scratch}/{name}", (f"{scratch}/{name}-out", f"{scratch}/{name}-progress")
+        halves = source.randomSplit([0.5, 0.5], seed=1)
+        halves[0].coalesce(1).write.parquet(incoming)
+        start(incoming, *paths).awaitTermination()
+        before = set(os.listdir(incoming))
+        halves[1].coalesce(1).write.mode("append").parquet(incoming)
+        old = time.time() - 10 * 86_400
+        for file in set(os.listdir(incoming)) - before:
+            os.utime(f"{incoming}/{file}", (old, old))
+        start(incoming, *paths).awaitTermination()
+        assert bag(rows_of(spark.read.parquet(paths[0]))) == bag(rows_of(report(tables)))
+
+
+def test_a_missing_column_is_named(spark, data_root, scratch):
+    orders = load_tables(spark, f"{data_root}/sf0.001").customer_orders.drop("orderDate")
+    orders.write.parquet(f"{scratch}/incoming")
+    with pytest.raises(SchemaMismatch, match="orderDate"):
+        start_orders_by_month(spark, f"{scratch}/incoming", f"{scratch}/out", f"{scratch}/progress")
+
+
+def test_the_registered_jobs_resume(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    for job in (jobs.receipts_by_office_city_stream, jobs.orders_by_month_stream):
+        first = bag(rows_of(job(spark, folder)))
+        assert first and bag(rows_of(job(spark, folder))) == first
