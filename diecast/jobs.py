@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from diecast import plans
 from diecast.plans import clauses
 from diecast.plans.batch import run_all_reports as _run_all_reports
+from diecast.plans.publish import publish_clean_tables as _publish_clean_tables
 from diecast.session import job_dir
+from diecast.sources.output import replace_table
 from diecast.sources.tables import load_tables, table_path
 from diecast.streaming import totals
 
@@ -66,6 +68,11 @@ late_shipments = on_tables(plans.late_shipments)
 top_paying_customers = on_tables(plans.top_paying_customers)
 validate_sales_tables = on_tables(plans.validate_sales_tables)
 orphan_references = on_tables(plans.orphan_references)
+customer_balance = on_tables(plans.customer_balance)
+receivables_aging = on_tables(plans.receivables_aging)
+rep_chain = on_tables(plans.rep_chain)
+products_bought_together = on_tables(plans.products_bought_together)
+demand_forecast = on_tables(plans.demand_forecast)
 
 
 def run_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,6 +110,18 @@ def orders_by_month_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(output)
 
 
+def build_sales_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the wide table of order lines to the job's folder and read it."""
+    out = job_dir(spark, "sales-facts", tables_dir)
+    replace_table(plans.sales_facts(load_tables(spark, tables_dir)), out)
+    return spark.read.parquet(out)
+
+
+def publish_clean_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write clean tables to the job's folder; returns the counts per table."""
+    return _publish_clean_tables(load_tables(spark, tables_dir), job_dir(spark, "clean", tables_dir))
+
+
 # The single-construct queries, one job each.
 scan_table = on_tables(clauses.scan_table)
 project_alias = on_tables(clauses.project_alias)

@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from diecast.plans.accounts import customer_balance, receivables_aging
 from diecast.plans.customers import (
     customer_rep_office,
     customers_by_street_and_credit,
@@ -40,12 +41,14 @@ from diecast.plans.products import (
     products_by_description,
     sales_by_product_line,
 )
+from diecast.plans.purchasing import demand_forecast, products_bought_together, sales_facts
 from diecast.plans.quality import orphan_references, validate_sales_tables
 from diecast.plans.staff import (
     branch_directory,
     cities_by_rep_load,
     office_city_summary,
     office_headcount,
+    rep_chain,
     staff_with_boss,
     staff_without_payments,
     unassigned_staff,
@@ -91,9 +94,11 @@ __all__ = [
     "branch_directory",
     "cities_by_rep_load",
     "costliest_products",
+    "customer_balance",
     "customer_rep_office",
     "customers_by_city_and_status",
     "customers_by_street_and_credit",
+    "demand_forecast",
     "frequently_ordered_products",
     "large_payments_in_year",
     "late_shipments",
@@ -109,11 +114,15 @@ __all__ = [
     "payment_summary",
     "payments_by_office_city",
     "product_line_buyers",
+    "products_bought_together",
     "products_by_description",
     "receipts_by_office_city",
+    "receivables_aging",
+    "rep_chain",
     "reps_with_large_payments",
     "reps_with_small_payers",
     "sales_by_product_line",
+    "sales_facts",
     "staff_with_boss",
     "staff_without_payments",
     "top_paying_customers",

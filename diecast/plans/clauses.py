@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from diecast.functions.dates import completed_years, month_name
 from diecast.functions.money import money, payment_band, total
 from diecast.functions.text import full_name, text_contains, text_differs, text_equals
-from diecast.operators.relations import column, key_set, rep_set, rows_at_extreme, staff
+from diecast.operators.relations import column, customer_offices, key_set, rep_set, rows_at_extreme, staff
 from diecast.plans.customers import customers_by_street_and_credit
 from diecast.plans.orders import orders_by_month
 from diecast.sources.tables import SalesTables
@@ -127,17 +127,12 @@ def join_inner(tables: SalesTables) -> DataFrame:
 
 def join_chain(tables: SalesTables) -> DataFrame:
     """Inner joins over four tables: each payment with its customer's rep
-    and the rep's office city."""
-    reps = staff(tables).select("employeeNumber", "city")
+    and the rep's office city. Customers meet their reps first, so the
+    payments are shuffled once."""
+    served = customer_offices(tables).select("customerNumber", "employeeNumber", "city")
     return (
         tables.payments.select("customerNumber", "checkNumber", "amount")
-        .join(
-            tables.customers.select(
-                "customerNumber", F.col("salesRepEmployeeNumber").alias("employeeNumber")
-            ),
-            "customerNumber",
-        )
-        .join(reps, "employeeNumber")
+        .join(served, "customerNumber")
         .select("customerNumber", "checkNumber", "amount", "employeeNumber", "city")
     )
 

@@ -9,6 +9,7 @@ from diecast.functions.money import total
 from diecast.functions.text import ci, full_name, text_differs, text_equals
 from diecast.operators.relations import column, key_set, office_cities, rep_set, sort_small, staff
 from diecast.plans.payments import payments_per_customer
+from diecast.session import shared_dir
 from diecast.sources.tables import SalesTables
 
 
@@ -212,3 +213,44 @@ def office_city_summary(tables: SalesTables) -> DataFrame:
             "total_money",
         )
     )
+
+
+def rep_chain(tables: SalesTables) -> DataFrame:
+    """Every employee with all bosses up to the top.
+
+    Each round appends to a chain the chain of its last boss, which doubles
+    its length, so even very long chains take few rounds. A chain ends at the
+    top, at a boss who is not on file, or before it would come back to
+    someone; ``has_loop`` marks the last case.
+
+    Columns: employeeNumber, firstName, lastName, boss_numbers, boss_names,
+    has_loop.
+    """
+    employees = tables.employees.select("employeeNumber", "firstName", "lastName", "reportsTo")
+    shared_dir(employees.sparkSession)
+    boss = F.struct(F.col("employeeNumber").alias("number"), full_name().alias("name"))
+    bosses = employees.select(F.col("employeeNumber").alias("next"), boss.alias("boss"))
+    chains = (
+        employees.join(bosses, F.col("reportsTo") == F.col("next"), "left")
+        .select(F.col("employeeNumber").alias("at"), "next",
+                F.array_compact(F.array("boss")).alias("chain"))
+    )
+    numbers = F.concat(F.array("at"), F.col("chain.number"))
+    while True:
+        # A chain that has come back to someone holds all it will ever need.
+        looped = F.size(F.array_distinct(numbers)) < F.size(numbers)
+        chains = chains.withColumn("next", F.when(~looped, F.col("next"))).checkpoint()
+        if chains.where("next IS NOT NULL").isEmpty():
+            break
+        onward = chains.select(F.col("at").alias("from"), F.col("next").alias("then"), F.col("chain").alias("more"))
+        chains = chains.join(onward, F.col("next") == F.col("from"), "left").select(
+            "at", F.col("then").alias("next"),
+            F.concat("chain", F.coalesce("more", F.array().cast(chains.schema["chain"].dataType))).alias("chain"))
+    # People up to the first one who is there already.
+    seen = F.transform(numbers, lambda n, i: F.array_position(numbers, n) <= i)
+    until = F.array_position(seen, True)
+    chains = chains.select("at", (until > 0).alias("has_loop"), F.when(
+        until > 0, F.slice("chain", 1, F.greatest(until - 2, F.lit(0)).cast("int"))).otherwise(F.col("chain")).alias("chain"))
+    return employees.join(chains, F.col("employeeNumber") == F.col("at")).select(
+        "employeeNumber", "firstName", "lastName", F.col("chain.number").alias("boss_numbers"),
+        F.col("chain.name").alias("boss_names"), "has_loop")
