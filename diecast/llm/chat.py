@@ -117,9 +117,11 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     ``formatted`` and ``loss_spans``. Every row is a turn of its own, also
     where a turn number is repeated; null numbers come first.
     """
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    order = Window.partitionBy("conversation").orderBy("turn", "role", "text")
+    # Dealt by conversation here, once for all that follows.
     events = turns.select(
-        F.col("conv_id").alias("conversation"), F.row_number().over(order).alias("message"),
+        F.col("conv_id").alias("conversation"), "turn", "role", "text").repartition("conversation").select(
+        "conversation", F.row_number().over(order).alias("message"),
         F.lit("start").alias("kind"), "role", "text").withColumn("sequence", F.col("message"))
     spoken = F.array_join(F.transform(
         read_back(F.col("formatted")),
