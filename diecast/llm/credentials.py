@@ -1,17 +1,21 @@
 """Credentials in texts: found by rules, located, and redacted.
 
 Rules are regular expressions. Running all of them over all texts is slow,
-so each rule also says which three-letter pieces (trigrams) a text must hold
-for the rule to match. One pass notes for every text which of these trigrams
-occur in it, as bits: column by column, the texts on a trigram's list.
-Intersecting the lists of a rule leaves few texts to run its expression on.
-A rule without mandatory trigrams runs on all texts.
+so each expression is first turned into a query of three-letter pieces
+(trigrams) that a text must hold for the rule to match. One pass notes for
+every text which of these trigrams occur in it, as bits: column by column, the
+texts on a trigram's list. Intersecting the lists of a rule leaves few texts to
+run its expression on. A rule without mandatory trigrams runs on all texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from functools import lru_cache, reduce
+from operator import or_
+from re import _constants as node
+from re import _parser
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,35 +27,80 @@ class Rule:
 
     ``pattern`` matches candidates, leftmost first and without overlap; those
     whose ``group`` is shorter than ``least`` characters are no secrets.
-    ``words`` are lower-case strings of which every match holds at least one;
-    without any, all texts are searched.
     """
 
     kind: str
     pattern: str
     least: int
     group: int = 0
-    words: tuple[str, ...] = ()
-
-    def trigrams(self) -> list[set[str]]:
-        """The trigram query: any of these sets must occur in whole."""
-        return [{w[i:i + 3] for i in range(len(w) - 2)} for w in self.words]
 
 
 #: Every rule, in the order in which spans that start together are listed.
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-         12, 2, ("password", "passwd", "secret", "token", "apikey", "api_key")),
-    Rule("access", "AKIA[A-Z0-9]+", 18, 0, ("akia",)),
+         12, 2),
+    Rule("access", "AKIA[A-Z0-9]+", 18),
     Rule("hex", "[0-9a-f]+", 16),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 0, ("private key",)),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", 0),
 )
 #: How many of them make up the base set that digests are taken over.
 BASE = 3
 
 
+#: Strings that part of an expression may stand for and still be spelled out.
+SPELLINGS = 32
+
+
+def _spellings(parsed: Iterable) -> set[str] | None:
+    """All strings, in lower case, that a parsed expression matches; None if
+    they are too many."""
+    found = {""}
+    for kind, value in parsed:
+        more: set[str] | None = None
+        if kind is node.LITERAL and value < 128:
+            more = {chr(value).lower()}
+        elif kind is node.SUBPATTERN:
+            more = _spellings(value[-1])
+        elif kind is node.IN:
+            more = _any_of([item] for item in value)
+        elif kind is node.BRANCH:
+            more = _any_of(value[1])
+        elif kind is node.MAX_REPEAT and value[:2] == (0, 1):
+            more = _any_of([[], value[2]])
+        if more is None or len(found) * len(more) > SPELLINGS:
+            return None
+        found = {one + other for one in found for other in more}
+    return found
+
+
+def _any_of(choices: Iterable) -> set[str] | None:
+    found = [_spellings(choice) for choice in choices]
+    return None if None in found else set().union(*found)
+
+
+@lru_cache
+def trigram_query(pattern: str) -> tuple[frozenset[frozenset[str]], ...]:
+    """The trigrams that every match of ``pattern`` holds, in lower case.
+
+    Of each of the sets returned, at least one member must occur in whole.
+    The expression is read in stretches that can be spelled out; what lies
+    between them, such as a run of any length, asks for nothing.
+    """
+    query, stretch = [], []
+    for part in [*_parser.parse(pattern), None]:
+        if part and _spellings([*stretch, part]) is not None:
+            stretch.append(part)
+            continue
+        needs = {frozenset(w[i:i + 3] for i in range(len(w) - 2)) for w in _spellings(stretch)}
+        if all(needs):
+            # What asks for more than another choice does adds nothing.
+            query.append(frozenset(n for n in needs if not any(other < n for other in needs)))
+        stretch = [part] if part and _spellings([part]) is not None else []
+    return tuple(query)
+
+
 def _trigrams(rules: Sequence[Rule]) -> list[str]:
-    return sorted({t for rule in rules for words in rule.trigrams() for t in words})
+    return sorted({t for rule in rules for choices in trigram_query(rule.pattern) for need in choices for t in need})
 
 
 def posting_bits(text: Column, rules: Sequence[Rule] = RULES) -> Column:
@@ -70,12 +119,10 @@ def posting_bits(text: Column, rules: Sequence[Rule] = RULES) -> Column:
 def is_candidate(rule: Rule, bits: Column, rules: Sequence[Rule] = RULES) -> Column:
     """Whether the trigrams of a text let ``rule`` match in it."""
     place = {t: 1 << i for i, t in enumerate(_trigrams(rules))}
-    if not rule.words:
-        return F.lit(True)
-    found = F.lit(False)
-    for query in rule.trigrams():
-        mask = F.lit(sum(place[t] for t in query)).cast("long")
-        found = found | (bits.bitwiseAND(mask) == mask)
+    found = F.lit(True)
+    for choices in trigram_query(rule.pattern):
+        masks = sorted(sum(place[t] for t in need) for need in choices)
+        found = found & reduce(or_, [bits.bitwiseAND(F.lit(m).cast("long")) == m for m in masks])
     return found
 
 
@@ -92,7 +139,7 @@ def _searchable(rule: Rule) -> Rule:
     nothing else: at the end of a pattern that is one run of characters."""
     if rule.group == 0 and rule.pattern.endswith("+"):
         head = rule.pattern.rpartition("[")[0]
-        return Rule(rule.kind, f"{rule.pattern[:-1]}{{{rule.least - len(head)},}}", 0, 0, rule.words)
+        return replace(rule, pattern=f"{rule.pattern[:-1]}{{{rule.least - len(head)},}}", least=0)
     return rule
 
 

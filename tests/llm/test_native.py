@@ -133,3 +133,14 @@ def test_spans_equal_those_of_each_rule_run_alone(spark):
     assert clean[13] is None and clean[12] == "" and clean[8] == odd[8]
     assert clean[0] == "[SECRET]\"" and clean[9] == "[SECRET]g[SECRET]"
     assert not any(spans_by_re(t) for t in clean.values() if t)
+
+
+def test_expressions_ask_for_the_trigrams_that_all_their_matches_hold():
+    query = lambda pattern: {frozenset("".join(sorted(need)) for need in choices)
+                             for choices in credentials.trigram_query(pattern)}
+    assert query("ABCD") == {frozenset({"abcbcd"})}
+    assert query("abc[0-9]*(def|xyz)") == {frozenset({"abc"}), frozenset({"def", "xyz"})}
+    assert query("ab[cd]") == {frozenset({"abc", "abd"})}
+    assert query("abc?") == query("[0-9a-f]+") == query("(abc|x)") == query("") == set()
+    assert query("abcx?") == {frozenset({"abc"})}
+    assert query("a.bcd{2}") == query("é[a-z]+bc") == set()
