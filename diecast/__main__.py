@@ -9,6 +9,8 @@
 ``--out`` a report's rows are printed; with it they are written as Parquet.
 The session takes its master and settings from ``spark-submit`` or the
 environment, plus the recommended settings of :mod:`diecast.session`.
+Output that is already there is replaced once the new rows are complete, and
+kept beside it as ``_<name>-before-<id>``.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ import sys
 from diecast import plans
 from diecast.plans.batch import run_all_reports
 from diecast.session import build_session
+from diecast.sources.output import replace_table
 from diecast.sources.tables import load_tables
 
 EXTRA_REPORTS = {
@@ -30,6 +33,12 @@ EXTRA_REPORTS = {
     "top_paying_customers": plans.top_paying_customers,
     "validate_sales_tables": plans.validate_sales_tables,
     "orphan_references": plans.orphan_references,
+    "customer_balance": plans.customer_balance,
+    "receivables_aging": plans.receivables_aging,
+    "rep_chain": plans.rep_chain,
+    "products_bought_together": plans.products_bought_together,
+    "demand_forecast": plans.demand_forecast,
+    "sales_facts": plans.sales_facts,
 }
 
 
@@ -60,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "report":
         df = everything[args.name](tables)
         if args.out:
-            df.write.mode("overwrite").parquet(args.out)
+            replace_table(df, args.out)
         else:
             print(*df.columns, sep="\t")
             for row in df.toLocalIterator():  # one partition at a time, all rows

@@ -75,6 +75,18 @@ products_bought_together = on_tables(plans.products_bought_together)
 demand_forecast = on_tables(plans.demand_forecast)
 
 
+def stream_dir(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder where a job that streams ``source`` keeps totals and progress.
+
+    A folder of files is read on from where the last run stopped. A single
+    file is only ever replaced whole, so its next version starts afresh.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    version = f"@{status.getModificationTime()}" if status.isFile() else ""
+    return job_dir(spark, purpose, source + version)
+
+
 def run_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all twenty-five reports to the job's folder in the shared
     checkpoint folder, in place of earlier ones; returns the row count of each."""
@@ -85,11 +97,12 @@ def run_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def receipts_by_office_city_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the payments table through the running city totals until it
     is consumed, then read the totals table. Run again, it takes up what is new."""
-    root = job_dir(spark, "receipts-stream", tables_dir)
+    payments = table_path(tables_dir, "payments")
+    root = stream_dir(spark, "receipts-stream", payments)
     output = f"{root}/totals"
     query = totals.start_receipts_by_office_city(
         spark,
-        table_path(tables_dir, "payments"),
+        payments,
         load_tables(spark, tables_dir),
         output,
         f"{root}/checkpoint",
@@ -101,11 +114,10 @@ def receipts_by_office_city_stream(spark: SparkSession, tables_dir: str) -> Data
 def orders_by_month_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the orders table through the running month counts until it is
     consumed, then read the counts table. Run again, it takes up what is new."""
-    root = job_dir(spark, "orders-stream", tables_dir)
+    orders = table_path(tables_dir, "customer_orders")
+    root = stream_dir(spark, "orders-stream", orders)
     output = f"{root}/totals"
-    query = totals.start_orders_by_month(
-        spark, table_path(tables_dir, "customer_orders"), output, f"{root}/checkpoint"
-    )
+    query = totals.start_orders_by_month(spark, orders, output, f"{root}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(output)
 

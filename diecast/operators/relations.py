@@ -20,7 +20,6 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-
 def key_set(df: DataFrame, column: str, name: str | None = None) -> DataFrame:
     """Distinct non-NULL values of one column, as a one-column DataFrame.
 
@@ -135,3 +134,12 @@ def rows_at_extreme(df: DataFrame, column: str, which: str = "max") -> DataFrame
     """
     agg: Column = F.max(column) if which == "max" else F.min(column)
     return df.where(F.col(column) == df.agg(agg).scalar())
+
+
+def lines_once(lines: DataFrame) -> DataFrame:
+    """``lines`` without copies, which are equal in order and product.
+
+    The lines are dealt out by order, in which copies meet as well: what
+    follows per order, a sum or a join, takes no further shuffle.
+    """
+    return lines.repartition("orderNumber").dropDuplicates(["orderNumber", "productCode"])

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from diecast.operators.relations import lines_once
 from diecast.sources.tables import SalesTables
 
 MONEY = "decimal(38,2)"
@@ -20,7 +21,7 @@ def order_values(tables: SalesTables) -> DataFrame:
     """Value of each order's lines. Columns: orderNumber, value."""
     lines = tables.orderdetails.select("orderNumber", "productCode", "quantityOrdered", "priceEach")
     return (
-        lines.dropDuplicates(["orderNumber", "productCode"])
+        lines_once(lines)
         .groupBy("orderNumber")
         .agg(F.sum(F.col("quantityOrdered") * F.col("priceEach")).cast(MONEY).alias("value"))
     )

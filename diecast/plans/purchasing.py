@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from diecast.functions.money import TOTAL_TYPE
+from diecast.operators.relations import lines_once
 from diecast.sources.tables import SalesTables
 
 #: Months of past demand that a forecast averages.
@@ -21,7 +22,7 @@ def sales_facts(tables: SalesTables) -> DataFrame:
     Customers meet their reps and offices first, so the lines are joined only
     to orders, customers and products. What is missing leaves nulls.
     """
-    lines = tables.orderdetails.dropDuplicates(["orderNumber", "productCode"])
+    lines = lines_once(tables.orderdetails)
     reps = tables.employees.select(F.col("employeeNumber").alias("salesRepEmployeeNumber"), "officeCode")
     offices = tables.offices.select("officeCode", F.col("city").alias("office_city"))
     customers = (
@@ -82,7 +83,7 @@ def products_bought_together(tables: SalesTables, min_orders: int = 50) -> DataF
 
     Columns: code_a, name_a, code_b, name_b, orders_together, lift.
     """
-    held = tables.orderdetails.where(F.col("orderNumber").isNotNull()).select("orderNumber", "productCode").distinct()
+    held = lines_once(tables.orderdetails.where(F.col("orderNumber").isNotNull()).select("orderNumber", "productCode"))
     orders = held.agg(F.count_distinct("orderNumber"))
     frequent = (
         held.where(F.col("productCode").isNotNull()).groupBy("productCode")

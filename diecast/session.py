@@ -86,12 +86,16 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def job_dir(spark: SparkSession, purpose: str, tables_dir: str) -> str:
-    """The folder under the shared checkpoint folder where a job over
-    ``tables_dir`` keeps its output: the same one each time it runs in a
-    session."""
-    name = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_dir(spark).rstrip('/')}/{purpose}-{name}"
+def job_dir(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder where a job over ``source`` keeps its output and progress.
+
+    It lies in the configured ``spark.checkpoint.dir`` and is the same one in
+    every session, so a job that was stopped goes on from there. Without that
+    setting it is the same only within a session.
+    """
+    name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{base.rstrip('/')}/{purpose}-{name}"
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:

@@ -28,7 +28,6 @@ from diecast.sources.output import replace_table
 from diecast.sources.schemas import SCHEMAS
 from diecast.sources.tables import SalesTables, check_schema
 
-
 #: Files read by a micro-batch, unless told otherwise: a backlog is taken in
 #: steps that each end with an up-to-date output table.
 FILES_PER_BATCH = 1000

@@ -21,6 +21,11 @@ ALL = {
     "top_paying_customers": plans.top_paying_customers,
     "validate_sales_tables": plans.validate_sales_tables,
     "orphan_references": plans.orphan_references,
+    "customer_balance": plans.customer_balance,
+    "receivables_aging": plans.receivables_aging,
+    "products_bought_together": plans.products_bought_together,
+    "demand_forecast": plans.demand_forecast,
+    "sales_facts": plans.sales_facts,
     **CLAUSES,
 }
 

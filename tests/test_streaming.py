@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import subprocess
+import sys
 import time
 
 import pytest
@@ -103,8 +106,38 @@ def test_a_missing_column_is_named(spark, data_root, scratch):
         start_orders_by_month(spark, f"{scratch}/incoming", f"{scratch}/out", f"{scratch}/progress")
 
 
-def test_the_registered_jobs_resume(spark, data_root):
+def test_the_registered_jobs_run_again(spark, data_root):
     folder = f"{data_root}/sf0.001"
     for job in (jobs.receipts_by_office_city_stream, jobs.orders_by_month_stream):
         first = bag(rows_of(job(spark, folder)))
         assert first and bag(rows_of(job(spark, folder))) == first
+
+
+RUN_JOB = """
+import sys
+from pyspark.sql import SparkSession
+from diecast import jobs
+
+settings = {"spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "2", "spark.checkpoint.dir": sys.argv[1]}
+spark = SparkSession.builder.master("local[2]").config(map=settings).getOrCreate()
+print(sum(row.num_of_orders for row in jobs.orders_by_month_stream(spark, sys.argv[2]).collect()))
+"""
+
+
+def test_a_job_goes_on_in_a_new_session_and_replays_a_lost_batch(spark, data_root, scratch):
+    orders = load_tables(spark, f"{data_root}/sf0.001").customer_orders
+    environment = {**os.environ, "PYTHONPATH": os.path.dirname(os.path.dirname(os.path.abspath(__file__)))}
+
+    def run() -> int:
+        done = subprocess.run([sys.executable, "-c", RUN_JOB, f"{scratch}/shared", f"{scratch}/tables"],
+                              check=True, env=environment, capture_output=True, text=True, timeout=600)
+        return int(done.stdout.split()[-1])
+
+    for arrivals in (1, 2):
+        orders.coalesce(1).write.mode("append").parquet(f"{scratch}/tables/customer_orders.parquet")
+        assert run() == arrivals * orders.count()
+    progress, = glob.glob(f"{scratch}/shared/orders-stream-*/checkpoint")
+    assert {"0", "1"} <= set(os.listdir(f"{progress}/commits"))
+    for file in ("1", ".1.crc"):  # as if the job had died before noting that batch
+        os.remove(f"{progress}/commits/{file}")
+    assert run() == 2 * orders.count()
