@@ -35,13 +35,25 @@ class Rule:
     group: int = 0
 
 
+#: A private key in PEM form, with all that stands up to its END line. Where that
+#: is missing, the key is what follows of header lines and long base64 lines,
+#: and one shorter line, its last. Lines may be indented, quoted or joined by
+#: written-out line ends, as in JSON. Possessive loops keep long keys off the stack.
+_BREAK = r"""(?:[\s"'>#*|]|\\[nr])"""
+PRIVATE_KEY = (
+    "-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    "(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_BREAK}*+(?:[A-Z][A-Za-z]*+-[A-Za-z]++:\x20*+[^\s\\]*+|[A-Za-z0-9+/=]{{16,}}+))*+"
+    rf"""(?:[\x20\t"']*+(?:[\r\n]|\\[nr]){_BREAK}*+[A-Za-z0-9+/=]++(?=[\x20\t]*+(?:["'\r\n]|\\[nr]|\Z)))?+)"""
+)
+
 #: Every rule, in the order in which spans that start together are listed.
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
          12, 2),
     Rule("access", "AKIA[A-Z0-9]+", 18),
     Rule("hex", "[0-9a-f]+", 16),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", 0),
+    Rule("private_key", PRIVATE_KEY, 0),
 )
 #: How many of them make up the base set that digests are taken over.
 BASE = 3

@@ -135,6 +135,33 @@ def test_spans_equal_those_of_each_rule_run_alone(spark):
     assert not any(spans_by_re(t) for t in clean.values() if t)
 
 
+def test_nothing_of_a_private_key_is_left(spark):
+    # Made up: the lines of these keys are no keys' bytes.
+    lines = ["MIIEvQ+/" * 8, "Zm9vYmFy" * 8, "c2hvcnQ="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    sealed = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0123456789abcdef0123456789abcdef", ""]
+    key, cut = [begin, *lines, end], [begin, *lines]
+    cases = {
+        "\n".join(["Mine:", *key, "Keep it."]): "Mine:\n[SECRET]\nKeep it.",
+        "\r\n".join(["Mine:", *cut, "", "Keep it."]): "Mine:\r\n[SECRET]\r\n\r\nKeep it.",
+        "\n".join([begin, *sealed, *lines, end, "x", *key]): "[SECRET]\nx\n[SECRET]",
+        "\n".join([begin, *sealed, *lines, "Keep it."]): "[SECRET]\nKeep it.",
+        '{"k": "' + "\\n".join(key) + '\\n"}': '{"k": "[SECRET]\\n"}',
+        '{"k": "' + "\\n".join(cut) + '"}': '{"k": "[SECRET]"}',
+        "\n".join(f"> {line}" for line in [*cut, "Keep it."]): "> [SECRET]\n> Keep it.",
+        "\n".join([*cut, "Then another.", *key]): "[SECRET]\nThen another.\n[SECRET]",
+        f"It starts with {begin} as a rule.": "It starts with [SECRET] as a rule.",
+        "\n".join([begin, *lines[:2] * 20_000, end, begin, *lines[:2] * 20_000]): "[SECRET]\n[SECRET]",
+        "\n".join([begin, "- a - b\n" * 100_000, end]): "[SECRET]",
+    }
+    rows = texts(spark, [(i, t, "clash") for i, t in enumerate(cases)])
+    clean = {r.doc_id: r.text for r in credentials.redact(rows, "text").collect()}
+    assert clean == dict(enumerate(cases.values()))
+    found = {r.doc_id: [(s.start, s.rule, s.end) for s in r.found]
+             for r in credentials.find_secrets(rows, "doc_id", "text").collect()}
+    assert found == {i: spans_by_re(t) for i, t in enumerate(cases)}
+
+
 def test_expressions_ask_for_the_trigrams_that_all_their_matches_hold():
     query = lambda pattern: {frozenset("".join(sorted(need)) for need in choices)
                              for choices in credentials.trigram_query(pattern)}
