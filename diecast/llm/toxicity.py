@@ -31,6 +31,8 @@ SURROUNDINGS, TIMES, TERMS = 3, 50.0, 5_000
 WINDOW = 40
 #: Words remembered by a task.
 REMEMBERED = 1 << 19
+#: States that a lexicon keeps; with thousands of terms, each has many members.
+STATES = 1 << 15
 
 _OPENING, _CLOSING = "\"“„«‹‘", "\"”“»›’"
 
@@ -41,7 +43,7 @@ def edits_allowed(term: str) -> int:
 
 
 class Lexicon:
-    """Terms in a trie, matched with edits, but for their first letter.
+    """Terms in a trie, matched with edits.
 
     A state is a set of (trie node, edits so far): all terms that the word
     read so far may still become. States and their transitions are worked out
@@ -66,6 +68,10 @@ class Lexicon:
                 node = self.children[node][char]
                 self.allowed[node] = max(self.allowed[node], edits)
             self.ends[node], self.weights[node] = edits, weight
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no states but the first."""
         self.states: dict[frozenset, int] = {}
         self.members: list[frozenset] = []
         self.steps: list[dict[str, int]] = []
@@ -77,7 +83,7 @@ class Lexicon:
         waiting = list(found)
         while waiting:
             node = waiting.pop()
-            for child in self.children[node].values() if node else ():
+            for child in self.children[node].values():
                 edits = found[node] + 1
                 if edits <= self.allowed[child] and edits < found.get(child, 9):
                     found[child] = edits
@@ -100,10 +106,6 @@ class Lexicon:
                 found[node] = edits
 
         for node, edits in self.members[state]:
-            if node == 0:
-                if char in self.children[0]:
-                    reach(self.children[0][char], 0)
-                continue
             reach(node, edits + 1)  # a letter too many
             for letter, child in self.children[node].items():
                 reach(child, edits + (letter != char))
@@ -113,6 +115,8 @@ class Lexicon:
     def match(self, word: str) -> tuple[int, float]:
         """1 if ``word`` is a term, 2 if it is within the edits of one, else 0;
         with the weight of the term."""
+        if len(self.members) > STATES:
+            self._forget()
         state = self.start
         for char in word:
             after = self.steps[state].get(char)

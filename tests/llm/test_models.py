@@ -176,7 +176,8 @@ def test_toxicity_is_learned(spark):
 
 def test_misspelled_and_quoted_words():
     known = toxicity.Known(toxicity.Lexicon({"nitwit": 3.0, "blockhead": 4.0, "oaf": 1.0}), ["nitwits"])
-    cases = {"a Nitwit": [3, 0, 0, 0], "nitwt nitwitt": [0, 6, 0, 0], "blokcheadd bl0ckhead": [0, 4, 0, 0], "oa oafs": [0] * 4,
+    cases = {"a Nitwit": [3, 0, 0, 0], "nitwt nitwitt": [0, 6, 0, 0], "blokcheadd bl0ckhead": [0, 4, 0, 0],
+             "itwit": [0, 3, 0, 0], "znitwit": [0, 3, 0, 0], "n1twit 8lockhead": [0, 7, 0, 0], "oa oafs": [0] * 4,
              "nitwits": [0] * 4, 'he said "you nitwit" once': [0, 0, 3, 0], 'he said "nitwit", nitwit': [3, 0, 0, 0]}
     assert {text: toxicity.weigh_matches(text, known) for text in cases} == cases
 
@@ -191,12 +192,12 @@ def edits(a, b):
     return row[-1]
 
 
-def test_the_automaton_agrees_with_edit_distance():
+def test_the_automaton_agrees_with_edit_distance(monkeypatch):
+    monkeypatch.setattr(toxicity, "STATES", 500)
     rng = random.Random(5)
     terms = {"".join(rng.choices("abc", k=rng.randint(3, 11))): 1.0 for _ in range(40)}
     lexicon = toxicity.Lexicon(terms)
     for _ in range(3000):
         word = "".join(rng.choices("abcd", k=rng.randint(1, 12)))
-        near = [edits(word[1:], t[1:]) for t in terms
-                if t[0] == word[0] and edits(word[1:], t[1:]) <= toxicity.edits_allowed(t)]
+        near = [edits(word, t) for t in terms if edits(word, t) <= toxicity.edits_allowed(t)]
         assert lexicon.match(word)[0] == (0 if not near else 1 if min(near) == 0 else 2)
