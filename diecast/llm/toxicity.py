@@ -10,6 +10,7 @@ match tells abuse from quotation; a logistic model weighs both.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Callable, Iterable, Mapping
 
 import numpy as np
@@ -27,14 +28,14 @@ SAMPLE = 20_000
 #: copies of one toxic text do not make all its words abusive, and so many
 #: times the clean texts' rate. The most frequent ones are kept.
 SURROUNDINGS, TIMES, TERMS = 3, 50.0, 5_000
-#: Characters to each side of a match in which quotation marks count.
-WINDOW = 40
 #: Words remembered by a task.
 REMEMBERED = 1 << 19
 #: States that a lexicon keeps; with thousands of terms, each has many members.
 STATES = 1 << 15
 
-_OPENING, _CLOSING = "\"“„«‹‘", "\"”“»›’"
+#: Marks that begin a quotation, each with those that may end it.
+CLOSING = {'"': '"”', "“": '”"', "„": '“”"', "”": "”", "«": "»", "»": "«", "‹": "›", "›": "‹", "‘": "’", "‚": "‘’"}
+_MARK = re.compile("[\"“”„«»‹›‘’‚]")
 
 
 def edits_allowed(term: str) -> int:
@@ -139,13 +140,38 @@ class Known(dict):
         return found
 
 
-def is_quoted(text: str, start: int, end: int) -> bool:
-    """Whether quotation marks stand on both sides of a match, near by, with
-    the nearest ones facing it."""
-    before, after = text[max(0, start - WINDOW):start], text[end:end + WINDOW]
-    opened = max(before.rfind(mark) for mark in _OPENING)
-    closed = max(before.rfind(mark) for mark in _CLOSING if mark not in _OPENING)
-    return opened > closed and any(mark in after for mark in _CLOSING)
+def quotations(text: str) -> list[tuple[int, int]]:
+    """Where ``text`` quotes: start and end of the outermost quotations, in order.
+
+    A mark ends the last quotation begun that it can end, else it begins one.
+    Marks that face away from what they would quote, such as that for inches,
+    and apostrophes do neither. A mark repeated at the start of a paragraph
+    goes on with the quotation.
+    """
+    begun: dict[str, list[int]] = {mark: [] for mark in CLOSING}
+    found: list[tuple[int, int]] = []
+    for match in _MARK.finditer(text):
+        mark, at = match[0], match.start()
+        before, after = text[at - 1:at] if at else "\n", text[at + 1:at + 2] or "\n"
+        if mark == "’" and before.isalnum() and after.isalnum():
+            continue
+        start = max((places[-1] for begin, places in begun.items() if places and mark in CLOSING[begin]), default=-1)
+        if start >= 0 and not (before.isspace() and after.isalnum()):
+            for places in begun.values():
+                while places and places[-1] >= start:
+                    places.pop()
+            while found and found[-1][0] > start:
+                found.pop()
+            found.append((start, at + 1))
+        elif mark in CLOSING and not (before.isalnum() and not after.isalnum()):
+            if not (before == "\n" and begun[mark]):
+                begun[mark].append(at)
+    return found
+
+
+def _is_within(place: int, stretches: list[tuple[int, int]]) -> bool:
+    last = bisect(stretches, (place,)) - 1
+    return last >= 0 and place < stretches[last][1]
 
 
 def weigh_matches(text: str, known: Known) -> list[float]:
@@ -154,9 +180,10 @@ def weigh_matches(text: str, known: Known) -> list[float]:
     lowered, weights = text.lower(), [0.0] * 4
     if any(map(known.__getitem__, WORD.findall(lowered))):
         quoted: dict[str, bool] = {}
+        stretches = quotations(lowered)
         for word in WORD.finditer(lowered):
             if known[word[0]] and quoted.get(word[0], True):
-                quoted[word[0]] = is_quoted(lowered, word.start(), word.end())
+                quoted[word[0]] = _is_within(word.start(), stretches)
         for word, only_quoted in quoted.items():
             kind, weight = known[word]
             weights[kind - 1 + 2 * only_quoted] += weight

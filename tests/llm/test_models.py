@@ -182,6 +182,19 @@ def test_misspelled_and_quoted_words():
     assert {text: toxicity.weigh_matches(text, known) for text in cases} == cases
 
 
+def test_quotations_of_any_length_are_found():
+    long = "and so on " * 30
+    known = toxicity.Known(toxicity.Lexicon({"nitwit": 3.0}))
+    quoted = [f'She wrote: "{long}you nitwit, {long}" and left.', f"“{long}nitwit {long}”", f"„{long}nitwit“", f"« {long}nitwit {long}»",
+              f"»{long}nitwit {long}«", f"‘don’t, {long}nitwit’", f"“He said ‘no’. {long}nitwit”", f'A 6" pipe. "{long}nitwit!" he said.',
+              f"“{long}nitwit.\n\n“{long}” The end.", f'"One," he said, "{long}nitwit {long}."']
+    plain = [f'"One" nitwit "two"', f'"{long}" nitwit', f'A 6" pipe, nitwit, and a 5" one', "“Never closed, nitwit", "don’t, nitwit, don’t",
+             f'"One," nitwit said, "{long}"', "It’s the boys’ nitwit, isn’t it", '"' * 3 + " nitwit"]
+    assert [text for text in quoted if toxicity.weigh_matches(text, known) != [0, 0, 3, 0]] == []
+    assert [text for text in plain if toxicity.weigh_matches(text, known) != [3, 0, 0, 0]] == []
+    assert len(toxicity.quotations(' "a ‘b' * 100_000 + "» " * 100_000)) == 0
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
