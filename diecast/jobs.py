@@ -95,20 +95,16 @@ def run_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def receipts_by_office_city_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the payments table through the running city totals until it
-    is consumed, then read the totals table. Run again, it takes up what is new."""
+    """Stream the payments table through the running totals per customer until
+    it is consumed, then add them up by the cities that customers belong to now.
+    Run again, it takes up what is new."""
     payments = table_path(tables_dir, "payments")
-    root = stream_dir(spark, "receipts-stream", payments)
+    root = stream_dir(spark, "customer-receipts-stream", payments)
     output = f"{root}/totals"
-    query = totals.start_receipts_by_office_city(
-        spark,
-        payments,
-        load_tables(spark, tables_dir),
-        output,
-        f"{root}/checkpoint",
-    )
+    query = totals.start_receipts_by_customer(spark, payments, output, f"{root}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(output)
+    cities = totals.customer_cities(load_tables(spark, tables_dir))
+    return totals.receipts_by_office_city_totals(spark.read.parquet(output), cities)
 
 
 def orders_by_month_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

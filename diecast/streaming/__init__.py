@@ -8,6 +8,7 @@ from diecast.streaming.totals import (
     payment_stream,
     receipts_by_office_city_totals,
     start_orders_by_month,
+    start_receipts_by_customer,
     start_receipts_by_office_city,
 )
 
@@ -19,5 +20,6 @@ __all__ = [
     "payment_stream",
     "receipts_by_office_city_totals",
     "start_orders_by_month",
+    "start_receipts_by_customer",
     "start_receipts_by_office_city",
 ]

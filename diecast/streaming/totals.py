@@ -155,6 +155,26 @@ def orders_by_month_totals(orders: DataFrame) -> DataFrame:
     )
 
 
+def start_receipts_by_customer(
+    spark: SparkSession,
+    payments_source: str,
+    output_path: str,
+    checkpoint_path: str,
+    *,
+    files_per_trigger: int | None = None,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start keeping ``output_path`` equal to the payment totals per customer.
+
+    They depend on payments alone, so they stay right when customers, reps or
+    offices change; :func:`receipts_by_office_city_totals` makes city totals
+    of them.
+    """
+    paid = receipts_by_customer(payment_stream(spark, payments_source, files_per_trigger))
+    return _start(paid, output_path, checkpoint_path, available_now, processing_time)
+
+
 def start_receipts_by_office_city(
     spark: SparkSession,
     payments_source: str,
@@ -176,15 +196,27 @@ def start_receipts_by_office_city(
     With ``available_now`` the query consumes what has arrived and stops;
     otherwise it keeps running (every ``processing_time`` if given).
     Restarting with the same ``checkpoint_path`` resumes from saved progress.
+    The totals per customer are kept there, too: on a restart they are first
+    added up anew by the ``tables`` given, which may have changed.
     """
     mapping_path = work_dir(spark, "customer-cities")
     customer_cities(tables).write.mode("errorifexists").parquet(mapping_path)
     mapping = spark.read.parquet(mapping_path)
+    by_customer = f"{checkpoint_path.rstrip('/')}/receipts-by-customer"
+    keep = _replace(by_customer, lambda batch: batch)
+
+    def city_totals() -> DataFrame:
+        return receipts_by_office_city_totals(spark.read.parquet(by_customer), mapping)
+
+    def finish(batch: DataFrame) -> DataFrame:
+        keep(batch, 0)
+        return city_totals()
+
+    path = spark._jvm.org.apache.hadoop.fs.Path(by_customer)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        replace_table(city_totals(), output_path)
     paid = receipts_by_customer(payment_stream(spark, payments_source, files_per_trigger))
-    return _start(
-        paid, output_path, checkpoint_path, available_now, processing_time,
-        finish=lambda batch: receipts_by_office_city_totals(batch, mapping),
-    )
+    return _start(paid, output_path, checkpoint_path, available_now, processing_time, finish)
 
 
 def start_orders_by_month(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import shutil
 import subprocess
 import sys
 import time
@@ -113,6 +114,28 @@ def test_the_registered_jobs_run_again(spark, data_root):
         assert first and bag(rows_of(job(spark, folder))) == first
 
 
+def test_moved_reps_count_where_they_are_now(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    source, folder = f"{data_root}/sf0.001", f"{scratch}/tables"
+    shutil.copytree(source, folder)
+    out, progress = f"{scratch}/out", f"{scratch}/progress"
+
+    def run() -> list:
+        tables = load_tables(spark, folder)
+        start_receipts_by_office_city(spark, table_path(folder, "payments"), tables, out, progress).awaitTermination()
+        want = bag(rows_of(plans.receipts_by_office_city(tables)))
+        assert bag(rows_of(jobs.receipts_by_office_city_stream(spark, folder))) == want
+        assert bag(rows_of(spark.read.parquet(out))) == want
+        return want
+
+    before = run()
+    employees = spark.read.parquet(table_path(source, "employees"))
+    moved = employees.withColumn("officeCode", F.lit(employees.agg(F.min("officeCode")).first()[0]))
+    moved.write.mode("overwrite").parquet(table_path(folder, "employees"))
+    assert run() != before
+
+
 RUN_JOB = """
 import sys
 from pyspark.sql import SparkSession
