@@ -2,10 +2,10 @@
 
 Rules are regular expressions. Running all of them over all texts is slow,
 so each expression is first turned into a query of three-letter pieces
-(trigrams) that a text must hold for the rule to match. One pass notes for
-every text which of these trigrams occur in it, as bits: column by column, the
-texts on a trigram's list. Intersecting the lists of a rule leaves few texts to
-run its expression on. A rule without mandatory trigrams runs on all texts.
+(trigrams) that a text must hold for the rule to match. One pass notes in
+every text's own row which of these trigrams occur in it, as bits, and an
+expression runs only on texts whose bits meet its query. No index is built, as
+texts are read once. A rule without mandatory trigrams runs on all texts.
 """
 
 from __future__ import annotations
