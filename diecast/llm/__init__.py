@@ -16,5 +16,8 @@ every operator as ``job(spark, tables_dir)`` with production parameters.
 ``mixing``         a training mixture with target weights per source
 ``toxicity``       toxicity scores from a learned, misspelling-proof lexicon
 ``credentials``    credentials in texts, found by rules and redacted
+``collocations``   phrases that occur more often than chance
+``audit``          what each corpus filter removes, in every order
+``fingerprints``   document fingerprints and the likeness of edited texts
 =================  ==========================================================
 """

@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diecast.llm import credentials, lattice, mixing, pieces, quality, sharding, simhash, topk, toxicity
+from diecast.llm import (audit, collocations, credentials, fingerprints, lattice, mixing, pieces, quality,
+                         sharding, simhash, topk, toxicity)
+from diecast.llm.storage import written
 
 #: Shards that a corpus is dealt out to.
 SHARDS = 24
@@ -120,3 +122,34 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
                            "toxic", learn)
     return (documents.select("doc_id", (~learn).alias("held_out"), score(F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each language, in all 120 orders."""
+    steps = audit.audit(table(spark, tables_dir, "documents"), "doc_id", "text", "lang",
+                        table(spark, tables_dir, "labels"),
+                        {"good_lost": "quality = 1", "toxic_lost": "toxic = 1"})
+    return steps.select("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails",
+                        "good_lost", "toxic_lost", "shapley", "filter")
+
+
+def hexadecimal(fingerprint: Column) -> Column:
+    """A fingerprint as 16 lower-case hexadecimal digits."""
+    return F.lpad(F.lower(F.hex(fingerprint)), 16, "0")
+
+
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of all documents and of edited copies, how near these are,
+    and how many documents are within 3 bits of every hundredth one."""
+    compared = written(fingerprints.compare_edited(table(spark, tables_dir, "documents"), "doc_id", "text"),
+                       "compared")
+    found = fingerprints.count_near(compared, F.col("doc_id") % 100 == 0, 3)
+    return found.select("doc_id", "n_chars", "edited_sha256", hexadecimal(F.col("fingerprint")).alias("fingerprint"),
+                        hexadecimal(F.col("edited_fingerprint")).alias("edited_fingerprint"),
+                        "near_edited", "near_next", "n_near")
+
+
+def mine_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language that most exceed chance."""
+    found = collocations.collocations(table(spark, tables_dir, "documents"), "text", "lang")
+    return found.withColumnRenamed("part", "lang")
