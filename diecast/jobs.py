@@ -73,6 +73,12 @@ receivables_aging = on_tables(plans.receivables_aging)
 rep_chain = on_tables(plans.rep_chain)
 products_bought_together = on_tables(plans.products_bought_together)
 demand_forecast = on_tables(plans.demand_forecast)
+inactive_customers = on_tables(plans.inactive_customers)
+duplicate_customers = on_tables(plans.duplicate_customers)
+team_receipts = on_tables(plans.team_receipts)
+price_changes = on_tables(plans.price_changes)
+open_orders_by_day = on_tables(plans.open_orders_by_day)
+allocate_stock = on_tables(plans.allocate_stock)
 
 
 def stream_dir(spark: SparkSession, purpose: str, source: str) -> str:

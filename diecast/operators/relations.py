@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from diecast.functions.text import ci, text_equals
+from diecast.sources.schemas import SCHEMAS
 from diecast.sources.tables import SalesTables
 
 
@@ -53,10 +54,11 @@ def staff(tables: SalesTables, offices: DataFrame | None = None) -> DataFrame:
     """Employees joined to their office (only those whose office exists).
 
     Adds the office's ``city``, ``state``, ``country`` and ``cityKey`` to the
-    employee's columns. Pass ``offices`` to restrict to some offices.
+    employee's declared columns; others could carry the same names. Pass
+    ``offices`` to restrict to some offices.
     """
     office = office_cities(tables.offices) if offices is None else offices
-    return tables.employees.join(office, "officeCode")
+    return tables.employees.select(*SCHEMAS["employees"].names).join(office, "officeCode")
 
 
 def book(customers: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from diecast.plans.customers import (
     customers_by_street_and_credit,
     product_line_buyers,
 )
+from diecast.plans.followup import duplicate_customers, inactive_customers
 from diecast.plans.orders import (
     customers_by_city_and_status,
     late_shipments,
@@ -35,6 +36,7 @@ from diecast.plans.payments import (
     reps_with_small_payers,
     top_paying_customers,
 )
+from diecast.plans.pricing import price_changes
 from diecast.plans.products import (
     costliest_products,
     frequently_ordered_products,
@@ -51,9 +53,11 @@ from diecast.plans.staff import (
     rep_chain,
     staff_with_boss,
     staff_without_payments,
+    team_receipts,
     unassigned_staff,
     unassigned_staff_names,
 )
+from diecast.plans.warehouse import allocate_stock, open_orders_by_day
 from diecast.sources.tables import SalesTables
 
 Report = Callable[..., DataFrame]
@@ -91,6 +95,7 @@ __all__ = [
     "REPORTS",
     "Report",
     "SalesTables",
+    "allocate_stock",
     "branch_directory",
     "cities_by_rep_load",
     "costliest_products",
@@ -99,13 +104,16 @@ __all__ = [
     "customers_by_city_and_status",
     "customers_by_street_and_credit",
     "demand_forecast",
+    "duplicate_customers",
     "frequently_ordered_products",
+    "inactive_customers",
     "large_payments_in_year",
     "late_shipments",
     "line_orders_by_order_count",
     "office_city_summary",
     "office_headcount",
     "oldest_order_age",
+    "open_orders_by_day",
     "orders_by_month",
     "orders_by_month_in_year",
     "orphan_references",
@@ -113,6 +121,7 @@ __all__ = [
     "payment_bands",
     "payment_summary",
     "payments_by_office_city",
+    "price_changes",
     "product_line_buyers",
     "products_bought_together",
     "products_by_description",
@@ -125,6 +134,7 @@ __all__ = [
     "sales_facts",
     "staff_with_boss",
     "staff_without_payments",
+    "team_receipts",
     "top_paying_customers",
     "unassigned_staff",
     "unassigned_staff_names",

@@ -171,7 +171,7 @@ def join_anti(tables: SalesTables) -> DataFrame:
     """Rows with no match: full rows of employees who are nobody's rep."""
     employees = tables.employees
     return employees.join(rep_set(tables.customers), "employeeNumber", "left_anti").select(
-        *employees.columns
+        *map(column, employees.columns)
     )
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from diecast.functions.money import total
 from diecast.functions.text import ci, full_name, text_differs, text_equals
-from diecast.operators.relations import column, key_set, office_cities, rep_set, sort_small, staff
+from diecast.operators.relations import book, column, key_set, office_cities, rep_set, sort_small, staff
+from diecast.plans.accounts import MONEY, paid_totals
 from diecast.plans.payments import payments_per_customer
 from diecast.session import shared_dir
 from diecast.sources.tables import SalesTables
@@ -254,3 +255,34 @@ def rep_chain(tables: SalesTables) -> DataFrame:
     return employees.join(chains, F.col("employeeNumber") == F.col("at")).select(
         "employeeNumber", "firstName", "lastName", F.col("chain.number").alias("boss_numbers"),
         F.col("chain.name").alias("boss_names"), "has_loop")
+
+
+def team_receipts(tables: SalesTables) -> DataFrame:
+    """Payments received by each employee's own customers, and by those of
+    everyone below them.
+
+    Payments are added up per rep first. Each rep's sum then goes to all
+    bosses above, so the work grows with the levels of staff, not with
+    payments. In a loop of bosses everyone is below everyone else, once.
+
+    Columns: employeeNumber, firstName, lastName, own_receipts, team_size,
+    team_receipts.
+    """
+    zero = F.lit(0).cast(MONEY)
+    own = (
+        book(tables.customers).join(paid_totals(tables), "customerNumber")
+        .groupBy("employeeNumber").agg(F.sum("paid").cast(MONEY).alias("own"))
+    )
+    staffed = (
+        rep_chain(tables).select("employeeNumber", "firstName", "lastName", "boss_numbers")
+        .join(own, "employeeNumber", "left")
+        .withColumn("own_receipts", F.coalesce("own", zero))
+    )
+    teams = (
+        staffed.select(F.explode("boss_numbers").alias("boss"), "own_receipts")
+        .groupBy("boss").agg(F.count("*").alias("size"), F.sum("own_receipts").alias("below"))
+    )
+    return staffed.join(teams, F.col("employeeNumber") == F.col("boss"), "left").select(
+        "employeeNumber", "firstName", "lastName", "own_receipts",
+        F.coalesce("size", F.lit(0)).cast("bigint").alias("team_size"),
+        (F.col("own_receipts") + F.coalesce("below", zero)).cast(MONEY).alias("team_receipts"))

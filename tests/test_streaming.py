@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import glob
 import os
-import shutil
 import subprocess
 import sys
 import time
@@ -118,7 +117,8 @@ def test_moved_reps_count_where_they_are_now(spark, data_root, scratch):
     from pyspark.sql import functions as F
 
     source, folder = f"{data_root}/sf0.001", f"{scratch}/tables"
-    shutil.copytree(source, folder)
+    for name in plans.SalesTables.names():
+        spark.read.parquet(table_path(source, name)).coalesce(1).write.parquet(table_path(folder, name))
     out, progress = f"{scratch}/out", f"{scratch}/progress"
 
     def run() -> list:
