@@ -6,14 +6,18 @@ phrase is the sum over the windows that begin with it, which Spark's ROLLUP
 adds up. Texts are taken apart once, not once per phrase length.
 
 Most long windows occur once and could never belong to a frequent phrase. A
-first pass therefore counts neighbouring words by their hash. A window ends
-where a pair is too rare, as any phrase across it is, so few windows are left
-to shuffle. The pairs to keep are marked in a bit table of fixed size. Hashes
-that clash only leave a window longer than needed; all counts are exact.
+first pass therefore counts words and pairs of neighbours by their hash. A
+window ends where a pair is too rare, as any phrase across it is, and rare
+words open empty windows, so few windows are left to shuffle. What to keep is
+marked in a bit table of fixed size. Hashes that clash only leave a window
+longer than needed; all counts are exact.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,18 +48,20 @@ def windows(texts: DataFrame, text: str, part: str) -> DataFrame:
     return opened.filter(F.col("w1") != END)
 
 
-def pair_hash(left: str, right: str) -> Column:
-    """The hash of two neighbouring words of one part."""
-    return F.xxhash64("part", left, right)
+def term_hash(*words: str) -> Column:
+    """The hash of a word, or of two neighbouring ones, of one part."""
+    return F.xxhash64("part", *words)
 
 
-def frequent_pairs(opened: DataFrame, least: int) -> DataFrame:
-    """The bit table of pairs that occur ``least`` times: one row, one array."""
-    pairs = opened.filter(F.col("w2") != END).groupBy(pair_hash("w1", "w2").alias("pair")).count()
-    marks = (pairs.filter(F.col("count") >= least)
-             .groupBy(F.shiftrightunsigned("pair", 64 - TABLE).alias("at"))
+def frequent_terms(opened: DataFrame, least: int) -> DataFrame:
+    """The bit table of words and pairs that occur ``least`` times: one row,
+    one array."""
+    word, pair = term_hash("w1"), term_hash("w1", "w2")
+    terms = opened.select(F.explode(F.when(F.col("w2") != END, F.array(word, pair)).otherwise(F.array(word))).alias("term"))
+    marks = (terms.groupBy("term").count().filter(F.col("count") >= least)
+             .groupBy(F.shiftrightunsigned("term", 64 - TABLE).alias("at"))
              .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"),
-                                           F.col("pair").bitwiseAND(F.lit(63)).cast("int"))).alias("bits")))
+                                           F.col("term").bitwiseAND(F.lit(63)).cast("int"))).alias("bits")))
     table = opened.sparkSession.range(1 << TABLE).join(marks, F.col("id") == F.col("at"), "left")
     cells = F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))))
     return table.agg(cells["bits"].alias("bits"))
@@ -68,25 +74,24 @@ def count_phrases(texts: DataFrame, text: str, part: str, least: int) -> DataFra
     ``least`` times, and for each part its number of words, with no ``words``.
     """
     opened = windows(texts, text, part)
-    bits = written(frequent_pairs(opened, least), "frequent-pairs").scalar()
+    bits = written(frequent_terms(opened, least), "frequent-terms").scalar()
 
-    def follows(left: str, right: str) -> Column:
-        """Whether a window goes on from one word to the next."""
-        pair = pair_hash(left, right)
-        cell = F.get(bits, F.shiftrightunsigned(pair, 64 - TABLE).cast("int"))
-        is_marked = F.getbit(cell, pair.bitwiseAND(F.lit(63)).cast("int")) == 1
-        return (F.col(left) != "") & (F.col(right) != END) & is_marked
+    def is_marked(*words: str) -> Column:
+        term = term_hash(*words)
+        cell = F.get(bits, F.shiftrightunsigned(term, 64 - TABLE).cast("int"))
+        return F.getbit(cell, term.bitwiseAND(F.lit(63)).cast("int")) == 1
 
     names = [f"w{i + 1}" for i in range(LONGEST)]
+    opened = opened.withColumn("w1", F.when(is_marked("w1"), F.col("w1")).otherwise(F.lit("")))
     for left, right in zip(names, names[1:]):
-        opened = opened.withColumn(right, F.when(follows(left, right), F.col(right)).otherwise(F.lit("")))
-    counted = opened.groupBy("part", *names).agg(F.count("*").alias("a"))
-    # In a rolled-up row, the words that are left out are null.
-    sums = counted.rollup("part", *names).agg(F.sum("a").alias("a"))
-    phrase = F.filter(F.array(*names), lambda word: word.isNotNull())
-    return (sums.select("part", phrase.alias("words"), "a")
-            .filter(F.col("part").isNotNull() & ~F.array_contains("words", "")
-                    & ((F.size("words") == 0) | (F.col("a") >= least))))
+        goes_on = (F.col(left) != "") & (F.col(right) != END) & is_marked(left, right)
+        opened = opened.withColumn(right, F.when(goes_on, F.col(right)).otherwise(F.lit("")))
+    # In a rolled-up row the words left out are null. Rows that end in padding
+    # repeat a shorter phrase; this filter is applied before anything is summed.
+    sums = opened.rollup("part", *names).agg(F.count("*").alias("a")).filter(
+        reduce(and_, [F.col(name).isNull() | (F.col(name) != "") for name in names], F.col("part").isNotNull()))
+    return sums.filter(F.col("w1").isNull() | (F.col("a") >= least)).select(
+        "part", F.array_compact(F.array(*names)).alias("words"), "a")
 
 
 def collocations(texts: DataFrame, text: str, part: str, least: int = 100, best: int = 2000) -> DataFrame:
