@@ -37,30 +37,32 @@ def fold_events(events: DataFrame) -> DataFrame:
     ``events`` has ``conversation``, ``message`` (number in the
     conversation), ``sequence`` (order of events), ``kind``, ``role`` and
     ``text``. A message's text is what its last start, edit or regeneration
-    said, with the deltas after it. Changing a message takes back the
-    messages after it that had started by then. Null texts are empty, events
-    of equal sequence go by text, and deltas to a message that never started
-    make one. Returns ``conversation``, ``message``, ``role`` and ``text``.
+    said, with the deltas after it. Changing a message, by an edit or a
+    regeneration, takes back all that the messages after it had said by then;
+    what they say later counts. Null texts are empty, events of equal sequence
+    go by text, and deltas to a message that never started make one. Returns
+    ``conversation``, ``message``, ``role`` and ``text``.
     """
-    began = F.col("kind") != "delta"
-    message = Window.partitionBy("conversation", "message")
     before = (Window.partitionBy("conversation").orderBy("message")
               .rowsBetween(Window.unboundedPreceding, -1))
     return (
-        events.withColumn("since", F.max(F.when(began, F.col("sequence"))).over(message))
-        .groupBy("conversation", "message")
+        events.groupBy("conversation", "message")
         .agg(
-            F.min("sequence").alias("started"),
             F.max(F.when(F.col("kind").isin("edit", "regenerate"), F.col("sequence"))).alias("changed"),
-            F.max_by("role", F.when(F.col("role").isNotNull(), F.col("sequence"))).alias("role"),
-            F.array_sort(F.collect_list(F.when(
-                F.col("since").isNull() | (F.col("sequence") >= F.col("since")),
-                F.struct("sequence", ~began, F.coalesce("text", F.lit("")).alias("text"))))).alias("parts"),
+            F.array_sort(F.collect_list(F.struct(
+                "sequence", (F.col("kind") == "delta").alias("adds"),
+                F.coalesce("text", F.lit("")).alias("text"), "role"))).alias("said"),
         )
-        .withColumn("taken_back", F.max("changed").over(before) > F.col("started"))
-        .filter(~F.coalesce("taken_back", F.lit(False)))
-        .select("conversation", "message", "role",
-                F.array_join(F.col("parts.text"), "").alias("text"))
+        .withColumn("taken_back", F.max("changed").over(before))
+        .withColumn("said", F.filter("said", lambda event: F.coalesce(
+            event["sequence"] > F.col("taken_back"), F.lit(True))))
+        .filter(F.size("said") > 0)
+        .withColumn("since", F.array_max(F.filter("said", lambda event: ~event["adds"])["sequence"]))
+        .select(
+            "conversation", "message",
+            F.get(F.reverse(F.filter(F.col("said.role"), lambda role: role.isNotNull())), 0).alias("role"),
+            F.array_join(F.filter("said", lambda event: F.coalesce(
+                event["sequence"] >= F.col("since"), F.lit(True)))["text"], "").alias("text"))
     )
 
 
