@@ -59,6 +59,16 @@ def search_block(queries: np.ndarray, columns: np.ndarray, ids: np.ndarray, own:
     return rows, near, scores.astype(np.int64)
 
 
+def one_per_key(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different ids, and for each the least of its vectors. All rows of an id
+    meet in one block, as blocks are dealt by it."""
+    if len(np.unique(ids)) == len(ids):
+        return ids, vectors
+    order = np.lexsort((*vectors.T[::-1], ids))
+    _, first = np.unique(ids[order], return_index=True)
+    return ids[order][first], vectors[order][first]
+
+
 def nearest(vectors: DataFrame, key: str, vector: str, is_query: Column, k: int) -> DataFrame:
     """The ``k`` vectors with the highest inner product with each query.
 
@@ -66,8 +76,9 @@ def nearest(vectors: DataFrame, key: str, vector: str, is_query: Column, k: int)
     fit a long; ``is_query``, over the columns of ``vectors``, marks the
     queries. Returns ``query_id``, ``rank`` (from 1), the key under its own
     name and ``score``; equal scores go by the smaller key. A row is no
-    neighbour of its own key. Rows with a null key, and vectors that are null
-    or hold nulls, take no part; fewer candidates give fewer ranks.
+    neighbour of its own key. Of rows that share a key one takes part, that
+    with the least vector. Rows with a null key, and vectors that are null or
+    hold nulls, take no part; fewer candidates give fewer ranks.
     """
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"),
                           is_query.alias("asks")).filter(
@@ -81,12 +92,11 @@ def nearest(vectors: DataFrame, key: str, vector: str, is_query: Column, k: int)
                                          F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
 
     def search(asked: pa.Table, among: pa.Table) -> pa.Table:
-        own = asked["id"].to_numpy()
+        own = row = near = score = np.empty(0, np.int64)
         if len(asked) and len(among):
-            row, near, score = search_block(matrix(asked["vector"]), np.ascontiguousarray(matrix(among["vector"]).T),
-                                            among["id"].to_numpy(), own, k)
-        else:
-            row = near = score = np.empty(0, np.int64)
+            own, asking = one_per_key(asked["id"].to_numpy(), matrix(asked["vector"]))
+            ids, vectors = one_per_key(among["id"].to_numpy(), matrix(among["vector"]))
+            row, near, score = search_block(asking, np.ascontiguousarray(vectors.T), ids, own, k)
         return pa.table({"query_id": own[row], "id": near, "score": score})
 
     found = queries.groupBy("part", "turn").cogroup(candidates.groupBy("part", "turn")).applyInArrow(

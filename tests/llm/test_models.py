@@ -125,11 +125,13 @@ def test_top_k_is_exact_with_ties(spark, monkeypatch, scale):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-3, 4, size=(400, 40)) * scale
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(401, None), (450, None), (402, [None] * 40), (None, [1] * 40)]
-    frame = spark.createDataFrame(rows, "vec_id long, v array<long>")
-    found = {}
+    rows += [rows[0], rows[0], rows[50], rows[7], rows[7], (9, [10**9] * 40)]  # repeated, once with a greater vector
+    frame = spark.createDataFrame([(*r, 1) for r in rows], "vec_id long, v array<long>, score int")
+    found, ranks = {}, []
     for r in topk.nearest(frame, "vec_id", "v", F.col("vec_id") % 50 == 0, 5).collect():
         found.setdefault(r.query_id, {})[r.rank] = (r.vec_id, r.score)
-    assert set(found) == set(range(0, 400, 50))
+        ranks.append((r.query_id, r.rank))
+    assert set(found) == set(range(0, 400, 50)) and len(set(ranks)) == len(ranks)
     for q, ranks in found.items():
         scores = vectors @ vectors[q]
         best = sorted((i for i in range(400) if i != q), key=lambda i: (-scores[i], i))[:5]
