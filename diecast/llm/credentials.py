@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache, reduce
-from operator import or_
+from operator import and_, or_
 from re import _constants as node
 from re import _parser
 
@@ -115,27 +115,34 @@ def _trigrams(rules: Sequence[Rule]) -> list[str]:
     return sorted({t for rule in rules for choices in trigram_query(rule.pattern) for need in choices for t in need})
 
 
+#: Trigrams noted in one long.
+WORD = 62
+
+
 def posting_bits(text: Column, rules: Sequence[Rule] = RULES) -> Column:
-    """Which of the rules' trigrams occur in ``text``, one bit each."""
-    lowered = F.lower(text)
-    bits = [F.when(F.contains(lowered, F.lit(t)), F.lit(1 << i)).otherwise(F.lit(0))
-            for i, t in enumerate(_trigrams(rules))]
-    if len(bits) > 62:
-        raise ValueError("the rules need more than 62 trigrams")
-    found = F.lit(0).cast("long")
-    for bit in bits:
-        found = found.bitwiseOR(bit)
-    return found
+    """Which of the rules' trigrams occur in ``text``: a bit each, in as many
+    longs as they take."""
+    lowered, trigrams = F.lower(text), _trigrams(rules)
+    words = []
+    for first in range(0, len(trigrams), WORD):
+        bits = [F.when(F.contains(lowered, F.lit(t)), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
+                for i, t in enumerate(trigrams[first:first + WORD])]
+        words.append(reduce(Column.bitwiseOR, bits))
+    return F.array(*words).cast("array<long>")
 
 
 def is_candidate(rule: Rule, bits: Column, rules: Sequence[Rule] = RULES) -> Column:
     """Whether the trigrams of a text let ``rule`` match in it."""
-    place = {t: 1 << i for i, t in enumerate(_trigrams(rules))}
-    found = F.lit(True)
-    for choices in trigram_query(rule.pattern):
-        masks = sorted(sum(place[t] for t in need) for need in choices)
-        found = found & reduce(or_, [bits.bitwiseAND(F.lit(m).cast("long")) == m for m in masks])
-    return found
+    place = {t: divmod(i, WORD) for i, t in enumerate(_trigrams(rules))}
+
+    def holds(need: frozenset[str]) -> Column:
+        masks: dict[int, int] = {}
+        for word, bit in map(place.get, need):
+            masks[word] = masks.get(word, 0) | 1 << bit
+        return reduce(and_, [bits[word].bitwiseAND(F.lit(m).cast("long")) == m for word, m in sorted(masks.items())])
+
+    return reduce(and_, [reduce(or_, map(holds, sorted(choices, key=sorted)))
+                         for choices in trigram_query(rule.pattern)], F.lit(True))
 
 
 def _matches(rule: Rule, text: Column) -> tuple[Column, Column, Column]:
@@ -155,10 +162,15 @@ def _searchable(rule: Rule) -> Rule:
     return rule
 
 
+#: Matches whose spans are added up at a time.
+RUN = 200
+
+
 def rule_spans(rule: Rule, text: Column) -> Column:
     """Spans of a rule's secrets in ``text``: (``start``, ``end``) in code
     points from 0, end exclusive."""
     between, found, kept = _matches(_searchable(rule), text)
+    spans = "array<struct<start:int,end:int>>"
 
     def add(at: Column, match: Column) -> Column:
         start = at["at"] + F.length(match["between"])
@@ -167,11 +179,23 @@ def rule_spans(rule: Rule, text: Column) -> Column:
         return F.struct(end.alias("at"), F.when(match["kept"], F.concat(at["spans"], span))
                         .otherwise(at["spans"]).alias("spans"))
 
-    nothing = F.struct(F.lit(0).alias("at"),
-                       F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
+    def add_run(at: Column, run: Column) -> Column:
+        nothing = F.struct(at["at"].alias("at"), F.array().cast(spans).alias("spans"))
+        done = F.aggregate(run, nothing, add)
+        return F.struct(done["at"].alias("at"), F.concat(at["runs"], F.array(done["spans"])).alias("runs"))
+
     matches = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("between"),
                            found.alias("found"), kept.alias("kept"))
-    return F.aggregate(matches, nothing, add)["spans"]
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{spans}>").alias("runs"))
+
+    def in_runs(matches: Column) -> Column:
+        """A span is added by copying those before it, so matches are taken in runs."""
+        runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(matches), F.lit(1)), F.lit(RUN)),
+                           lambda first: F.slice(matches, first, F.lit(RUN)))
+        return F.flatten(F.aggregate(runs, start, add_run)["runs"])
+
+    # As an array's only element, the matches are looked for once, not per run.
+    return F.transform(F.array(matches), in_runs)[0]
 
 
 def redact(texts: DataFrame, text: str, mark: str = "[SECRET]",

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+import time
 import zlib
 
 from pyspark.sql import functions as F
@@ -97,6 +99,34 @@ def test_a_log_folds_into_its_last_state(spark):
     assert found == [(1, 1, "user", "Hey"), (1, 4, "assistant", "Yes"), (2, 1, "user", "")]
 
 
+def folded(log):
+    """A log applied event by event."""
+    talks = {}
+    for talk, message, _, kind, role, text in sorted(log, key=lambda e: e[2]):
+        messages = talks.setdefault(talk, {})
+        if kind in ("edit", "regenerate"):
+            for later in [m for m in messages if m > message]:
+                del messages[later]
+        had = messages.get(message, (None, ""))
+        messages[message] = (role or had[0], had[1] + text if kind == "delta" else text)
+    return sorted((talk, message, *said) for talk, messages in talks.items() for message, said in messages.items())
+
+
+def test_logs_fold_as_if_applied_event_by_event(spark):
+    draw = random.Random(8)
+    kinds = ["start", "delta", "delta", "edit", "regenerate"]
+    log = [(talk, draw.randint(1, 4), i, draw.choice(kinds), draw.choice(["user", "assistant", None]), f"{i} ")
+           for talk in range(80) for i in range(draw.randint(1, 12))]
+    log += [(100, 1, 1, "start", "user", "Hi"), (100, 2, 2, "start", "assistant", "Hello"), (100, 1, 3, "edit", None, "Hey"),
+            (100, 2, 4, "regenerate", "assistant", "Good day"), (101, 1, 1, "start", "user", "Hi"),
+            (101, 2, 2, "start", "assistant", "Hello"), (101, 1, 3, "edit", None, "Hey"), (101, 2, 4, "start", None, "Yes")]
+    events = spark.createDataFrame(draw.sample(log, len(log)), "conversation long, message int, sequence int, kind string, role string, text string")
+    found = [(r.conversation, r.message, r.role, r.text) for r in chat.fold_events(events).collect()]
+    key = lambda row: row[:2]
+    assert sorted(found, key=key) == sorted(folded(log), key=key)
+    assert (100, 2, "assistant", "Good day") in found and (101, 2, None, "Yes") in found
+
+
 def test_rendered_turns_read_back_whatever_they_say(spark):
     # Made up: turns that hold what templates take for commands.
     odd = ["<|end|>\n", "<|user|>\n", r"<\|end|>", r"<\\|", "</s>[INST] x [/INST]<s>", "<", "|>", "", None, "é\U0001f600\n", "\\"]
@@ -135,6 +165,20 @@ def test_spans_equal_those_of_each_rule_run_alone(spark):
     assert not any(spans_by_re(t) for t in clean.values() if t)
 
 
+def test_many_rules_and_many_matches(spark):
+    rules = [credentials.Rule(f"kind{i}", f"key{chr(97 + i)}{chr(97 + i)}_[0-9]+", 8) for i in range(24)]
+    rows = texts(spark, [(i, f"x keyaa_1234 {r.pattern[:5]}_{i:05d} y", None) for i, r in enumerate(rules)])
+    found = {r.doc_id: {(s.rule, s.start) for s in r.found}
+             for r in credentials.find_secrets(rows, "doc_id", "text", rules).collect()}
+    assert found == {i: {(0, 2), (i, 13)} for i in range(24)}
+
+    hashes = " ".join(f"{i:020x}" for i in range(40_000))
+    began = time.monotonic()
+    row, = credentials.find_secrets(texts(spark, [(1, hashes, None)]), "doc_id", "text").collect()
+    assert [(s.start, s.end) for s in row.found] == [(21 * i, 21 * i + 20) for i in range(40_000)]
+    assert time.monotonic() - began < 60
+
+
 def test_nothing_of_a_private_key_is_left(spark):
     # Made up: the lines of these keys are no keys' bytes.
     lines = ["MIIEvQ+/" * 8, "Zm9vYmFy" * 8, "c2hvcnQ="]

@@ -1,8 +1,9 @@
-"""The stages from documents to tokens, on tables with nulls and repeated rows."""
+"""The stages from documents to tokens, also with nulls, repeated rows and empty tables."""
 
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,3 +32,14 @@ def test_stages_keep_columns_and_take_effect(spark, data_root):
     assert found.filter(F.size("found") > 0).isEmpty()
     assert 0 < kept["mixture"].count() < kept["secrets"].count()
     assert docs.count() == kept["mixture"].count() and docs.columns == ["doc_id", "ids", "n_tokens"]
+
+
+def test_near_duplicates_go_by_row_not_by_id(spark):
+    draw = random.Random(2)
+    long, other, third = (" ".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=80)) for _ in range(3))
+    rows = [(1, long), (1, long), (2, other), (2, long), (3, third), (3, long), (None, third), (5, None), (6, "")]
+    docs = written(spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, place string"), "test")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted([(1, long), (2, other), (0, third), (5, "")])
+    assert corpus_pipeline.drop_near_duplicates(spark, written(docs.limit(0), "test"), "").isEmpty()
