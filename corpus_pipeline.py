@@ -25,10 +25,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the
-    smallest id. Documents without an id stay."""
-    groups = simhash.near_duplicates(docs, "doc_id", "text")
-    others = groups.filter("doc_id != component").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    smallest id, null ids first. ``docs`` has to be read from Parquet files:
+    rows go by their place there, so repeated ids and rows do no harm."""
+    place = docs.metadataColumn("_metadata")
+    rows = docs.select(F.struct("doc_id", F.xxhash64(place["file_path"]).alias("file"),
+                                place["row_index"].alias("row")).alias("place"), F.struct("*").alias("doc"))
+    groups = simhash.near_duplicates(rows.select("place", "doc.text"), "place", "text")
+    others = groups.filter("place != component").select("place")
+    return rows.join(others, "place", "left_anti").select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,8 +48,9 @@ MIXTURE_SHARE = 0.8
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents drawn so that sources come near their target weights; none twice."""
     drawn = mixing.mix(docs, "doc_id", "text", jobs.mixture_levels(), jobs.MIXTURE, share=MIXTURE_SHARE)
-    drawn = drawn.select(F.col("doc_id").alias("drawn"))
-    return docs.join(drawn, F.col("doc_id").eqNullSafe(F.col("drawn")), "left_semi")
+    drawn = drawn.select(F.struct("doc_id").alias("drawn"))
+    rows = docs.select(F.struct("doc_id").alias("id"), F.struct("*").alias("doc"))
+    return rows.join(drawn, F.col("id") == F.col("drawn"), "left_semi").select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
