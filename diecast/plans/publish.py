@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,9 +50,12 @@ def publish_clean_tables(tables: SalesTables, output_root: str) -> DataFrame:
             rows = rows.select(*map(column, source.columns),
                                (F.array_compact(F.array(*broken)) if broken else F.array().cast("array<string>")).alias("_broken"))
             clean, aside = f"{root}/{name}.parquet", f"{root}/quarantine/{name}.parquet"
+            if parents:  # clean and quarantined rows come from one pass
+                rows = rows.persist(StorageLevel.DISK_ONLY)
             rows.where(F.size("_broken") == 0).drop("_broken").write.parquet(clean)
             if parents:
                 rows.where(F.size("_broken") > 0).write.parquet(aside)
+                rows.unpersist()
             read, kept = source.count(), spark.read.parquet(clean).count()
             set_aside = spark.read.parquet(aside).count() if parents else 0
             counts.append((name, read, read - kept - set_aside, set_aside, kept))
