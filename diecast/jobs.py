@@ -79,6 +79,7 @@ team_receipts = on_tables(plans.team_receipts)
 price_changes = on_tables(plans.price_changes)
 open_orders_by_day = on_tables(plans.open_orders_by_day)
 allocate_stock = on_tables(plans.allocate_stock)
+customer_segments = on_tables(plans.customer_segments)
 
 
 def stream_dir(spark: SparkSession, purpose: str, source: str) -> str:

@@ -45,6 +45,7 @@ from diecast.plans.products import (
 )
 from diecast.plans.purchasing import demand_forecast, products_bought_together, sales_facts
 from diecast.plans.quality import orphan_references, validate_sales_tables
+from diecast.plans.segments import customer_segments
 from diecast.plans.staff import (
     branch_directory,
     cities_by_rep_load,

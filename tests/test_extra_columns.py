@@ -15,7 +15,7 @@ from tests.helpers import bag, rows_of
 OTHERS = {name: getattr(plans, name) for name in (
     "orders_by_month_in_year", "office_city_summary", "sales_by_product_line", "late_shipments",
     "top_paying_customers", "customer_balance", "receivables_aging", "inactive_customers",
-    "duplicate_customers", "team_receipts", "price_changes", "open_orders_by_day", "allocate_stock")}
+    "duplicate_customers", "team_receipts", "price_changes", "open_orders_by_day", "allocate_stock", "customer_segments")}
 QUERIES = {**plans.REPORTS, **CLAUSES, **OTHERS}
 
 
