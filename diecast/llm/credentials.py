@@ -119,19 +119,32 @@ def _trigrams(rules: Sequence[Rule]) -> list[str]:
 WORD = 62
 
 
-def posting_bits(text: Column, rules: Sequence[Rule] = RULES) -> Column:
+def posting_bits(text: Column, rules: Sequence[Rule] = RULES) -> list[Column]:
     """Which of the rules' trigrams occur in ``text``: a bit each, in as many
-    longs as they take."""
+    longs as they take.
+
+    Give each a column of its own before use. The optimizer would copy an
+    array of them into every place that reads it, and search the text anew.
+    """
     lowered, trigrams = F.lower(text), _trigrams(rules)
     words = []
     for first in range(0, len(trigrams), WORD):
         bits = [F.when(F.contains(lowered, F.lit(t)), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
                 for i, t in enumerate(trigrams[first:first + WORD])]
         words.append(reduce(Column.bitwiseOR, bits))
-    return F.array(*words).cast("array<long>")
+    return words
+
+
+def with_bits(texts: DataFrame, text: str, rules: Sequence[Rule]) -> tuple[DataFrame, list[str]]:
+    """``texts`` with the trigrams of the column ``text`` noted in new columns, and their names."""
+    name = "bits"
+    while any(known.lower().startswith(name) for known in texts.columns):
+        name += "_"
+    found = {f"{name}{i}": bits for i, bits in enumerate(posting_bits(F.col(text), rules))}
+    return (texts.withColumns(found) if found else texts), list(found)
 
 
-def is_candidate(rule: Rule, bits: Column, rules: Sequence[Rule] = RULES) -> Column:
+def is_candidate(rule: Rule, bits: Sequence[Column], rules: Sequence[Rule] = RULES) -> Column:
     """Whether the trigrams of a text let ``rule`` match in it."""
     place = {t: divmod(i, WORD) for i, t in enumerate(_trigrams(rules))}
 
@@ -205,18 +218,16 @@ def redact(texts: DataFrame, text: str, mark: str = "[SECRET]",
     Rules work one after the other on what the one before left; all other
     columns, and null texts, stay as they are.
     """
-    bits = "bits"
-    while bits in texts.columns:
-        bits += "_"
-    rows = texts.withColumn(bits, posting_bits(F.col(text), rules))
+    rows, names = with_bits(texts, text, rules)
+    bits = [F.col(name) for name in names]
     for rule in rules:
         between, found, kept = _matches(_searchable(rule), F.col(text))
         shown = F.zip_with(found, kept, lambda match, secret: F.when(secret, F.lit(mark)).otherwise(match))
         joined = F.array_join(F.zip_with(
             between, shown, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-        matches = is_candidate(rule, F.col(bits), rules) & F.col(text).rlike(_searchable(rule).pattern)
+        matches = is_candidate(rule, bits, rules) & F.col(text).rlike(_searchable(rule).pattern)
         rows = rows.withColumn(text, F.when(matches, joined).otherwise(F.col(text)))
-    return rows.drop(bits)
+    return rows.drop(*names)
 
 
 def find_secrets(texts: DataFrame, key: str, text: str, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -228,11 +239,12 @@ def find_secrets(texts: DataFrame, key: str, text: str, rules: Sequence[Rule] =
     empty array, and so have null and empty texts.
     """
     rows = texts.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = rows.withColumn("bits", posting_bits(F.col("text"), rules))
+    rows, names = with_bits(rows, "text", rules)
+    bits = [F.col(name) for name in names]
     none = F.array().cast("array<struct<start:int,rule:int,end:int>>")
 
     def search(place: int, rule: Rule) -> Column:
-        matches = (is_candidate(rule, F.col("bits"), rules)
+        matches = (is_candidate(rule, bits, rules)
                    & F.col("text").rlike(_searchable(rule).pattern))
         return F.when(matches, F.transform(rule_spans(rule, F.col("text")), lambda span: F.struct(
             span["start"].alias("start"), F.lit(place).alias("rule"), span["end"].alias("end")),
