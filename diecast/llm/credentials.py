@@ -2,24 +2,28 @@
 
 Rules are regular expressions. Running all of them over all texts is slow,
 so each expression is first turned into a query of three-letter pieces
-(trigrams) that a text must hold for the rule to match. One pass notes in
-every text's own row which of these trigrams occur in it, as bits, and an
-expression runs only on texts whose bits meet its query. No index is built, as
-texts are read once. A rule without mandatory trigrams runs on all texts.
+(trigrams) that a text must hold for the rule to match. An inverted index
+lists the texts that hold each of these trigrams. Where the lists meet as a
+rule's query asks, the rule runs on the text itself. A rule without mandatory
+trigrams runs on all texts.
+
+Rules are data to the plans, which stay the same however many there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import lru_cache, reduce
-from operator import and_, or_
+from functools import lru_cache
 from re import _constants as node
 from re import _parser
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from diecast.llm.storage import written
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -115,55 +119,50 @@ def _trigrams(rules: Sequence[Rule]) -> list[str]:
     return sorted({t for rule in rules for choices in trigram_query(rule.pattern) for need in choices for t in need})
 
 
-#: Trigrams noted in one long.
-WORD = 62
+def _rows(values: Iterable, schema: str) -> Column:
+    """Plain values as an array of structs."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<struct<{schema}>>")
 
 
-def posting_bits(text: Column, rules: Sequence[Rule] = RULES) -> list[Column]:
-    """Which of the rules' trigrams occur in ``text``: a bit each, in as many
-    longs as they take.
+def postings(texts: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The inverted index of the column ``text``: each ``trigram`` of the rules
+    with the ``id`` of every text that holds it, in either case.
 
-    Give each a column of its own before use. The optimizer would copy an
-    array of them into every place that reads it, and search the text anew.
+    An id is the hash of a text, so copies share theirs. Texts whose hashes
+    clash count as one that holds the trigrams of both, which loses no match.
     """
-    lowered, trigrams = F.lower(text), _trigrams(rules)
-    words = []
-    for first in range(0, len(trigrams), WORD):
-        bits = [F.when(F.contains(lowered, F.lit(t)), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
-                for i, t in enumerate(trigrams[first:first + WORD])]
-        words.append(reduce(Column.bitwiseOR, bits))
-    return words
-
-
-def with_bits(texts: DataFrame, text: str, rules: Sequence[Rule]) -> tuple[DataFrame, list[str]]:
-    """``texts`` with the trigrams of the column ``text`` noted in new columns, and their names."""
-    name = "bits"
-    while any(known.lower().startswith(name) for known in texts.columns):
-        name += "_"
-    found = {f"{name}{i}": bits for i, bits in enumerate(posting_bits(F.col(text), rules))}
-    return (texts.withColumns(found) if found else texts), list(found)
-
-
-def is_candidate(rule: Rule, bits: Sequence[Column], rules: Sequence[Rule] = RULES) -> Column:
-    """Whether the trigrams of a text let ``rule`` match in it."""
-    place = {t: divmod(i, WORD) for i, t in enumerate(_trigrams(rules))}
-
-    def holds(need: frozenset[str]) -> Column:
-        masks: dict[int, int] = {}
-        for word, bit in map(place.get, need):
-            masks[word] = masks.get(word, 0) | 1 << bit
-        return reduce(and_, [bits[word].bitwiseAND(F.lit(m).cast("long")) == m for word, m in sorted(masks.items())])
-
-    return reduce(and_, [reduce(or_, map(holds, sorted(choices, key=sorted)))
-                         for choices in trigram_query(rule.pattern)], F.lit(True))
-
-
-def _matches(rule: Rule, text: Column) -> tuple[Column, Column, Column]:
-    """Texts between matches, matches, and whether each is long enough."""
-    pattern = F.lit(rule.pattern)
-    return (F.split(text, rule.pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)),
-            F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)),
-                        lambda value: F.length(value) >= rule.least))
+    trigrams = F.array(*map(F.lit, _trigrams(rules))).cast("array<string>")
+    # As an array's only element, the text is put in lower case once.
+    held = F.transform(F.array(F.lower("text")), lambda text: F.filter(trigrams, lambda t: F.contains(text, t)))[0]
+    return texts.select(F.explode(held).alias("trigram"), F.xxhash64("text").alias("id")).distinct()
+
+
+def candidates(index: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The texts that rules may match, by their trigrams: ``id`` and ``places``
+    of such rules in ``rules``. Rules without mandatory trigrams are left out."""
+    needs = [{"trigram": trigram, "place": place, "clause": clause, "choice": choice, "size": len(need), "clauses": len(query)}
+             for place, query in enumerate(trigram_query(rule.pattern) for rule in rules)
+             for clause, choices in enumerate(query)
+             for choice, need in enumerate(sorted(choices, key=sorted)) for trigram in sorted(need)]
+    needs = index.sparkSession.range(1).select(F.inline(_rows(
+        needs, "trigram:string,place:int,clause:int,choice:int,size:int,clauses:int")))
+    # Dealt out by text once, the lists are intersected without another shuffle.
+    # The rules' needs are as many as the rules make them, whatever the texts.
+    whole = (index.repartition("id").join(F.broadcast(needs), "trigram")
+             .groupBy("id", "place", "clauses", "clause", "choice", "size").count().filter("count = size"))
+    return (whole.groupBy("id", "place", "clauses").agg(F.collect_set("clause").alias("met"))
+            .filter(F.size("met") == F.col("clauses"))
+            .groupBy("id").agg(F.collect_list("place").alias("places")))
+
+
+def with_candidates(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """``rows``, which have a column ``text``, with ``places``: the rules to run on it, in order."""
+    # Written down, the candidates have a known size. Spark sends them to the
+    # texts if they are few, and else brings both together.
+    found = written(candidates(postings(rows, rules), rules), "candidates").withColumnRenamed("id", "of")
+    always = F.array(*[F.lit(i) for i, rule in enumerate(rules) if not trigram_query(rule.pattern)]).cast("array<int>")
+    places = F.array_sort(F.concat(always, F.coalesce("places", F.array().cast("array<int>"))))
+    return rows.join(found, F.xxhash64("text") == F.col("of"), "left").drop("of").withColumn("places", places)
 
 
 def _searchable(rule: Rule) -> Rule:
@@ -175,14 +174,28 @@ def _searchable(rule: Rule) -> Rule:
     return rule
 
 
+def _looked_up(rules: Sequence[Rule]) -> Callable[[Column], Column]:
+    """From a place in ``rules`` to what to search for: ``pattern``, ``group`` and ``least``."""
+    table = _rows(({"pattern": r.pattern, "group": r.group, "least": r.least} for r in map(_searchable, rules)),
+                  "pattern:string,group:int,least:int")
+    return lambda place: F.get(table, place)
+
+
+def _matches(rule: Column, text: Column) -> tuple[Column, Column, Column]:
+    """Texts between matches, matches, and whether each is long enough."""
+    return (F.split(text, rule["pattern"], -1), F.regexp_extract_all(text, rule["pattern"], F.lit(0)),
+            F.transform(F.regexp_extract_all(text, rule["pattern"], rule["group"]),
+                        lambda value: F.length(value) >= rule["least"]))
+
+
 #: Matches whose spans are added up at a time.
 RUN = 200
 
 
-def rule_spans(rule: Rule, text: Column) -> Column:
+def rule_spans(rule: Column, text: Column) -> Column:
     """Spans of a rule's secrets in ``text``: (``start``, ``end``) in code
     points from 0, end exclusive."""
-    between, found, kept = _matches(_searchable(rule), text)
+    between, found, kept = _matches(rule, text)
     spans = "array<struct<start:int,end:int>>"
 
     def add(at: Column, match: Column) -> Column:
@@ -218,40 +231,41 @@ def redact(texts: DataFrame, text: str, mark: str = "[SECRET]",
     Rules work one after the other on what the one before left; all other
     columns, and null texts, stay as they are.
     """
-    rows, names = with_bits(texts, text, rules)
-    bits = [F.col(name) for name in names]
-    for rule in rules:
-        between, found, kept = _matches(_searchable(rule), F.col(text))
+    rule_at = _looked_up(rules)
+
+    def clean(value: Column, place: Column) -> Column:
+        rule = rule_at(place)
+        between, found, kept = _matches(rule, value)
         shown = F.zip_with(found, kept, lambda match, secret: F.when(secret, F.lit(mark)).otherwise(match))
         joined = F.array_join(F.zip_with(
             between, shown, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-        matches = is_candidate(rule, bits, rules) & F.col(text).rlike(_searchable(rule).pattern)
-        rows = rows.withColumn(text, F.when(matches, joined).otherwise(F.col(text)))
-    return rows.drop(*names)
+        return F.when(F.rlike(value, rule["pattern"]), joined).otherwise(value)
+
+    rows = with_candidates(texts.select(F.struct("*").alias("row"), F.col(text).alias("text")), rules)
+    cleaned = F.aggregate("places", F.col("text"), clean)
+    return rows.select(*[(cleaned if name == text else F.col("row")[name]).alias(name) for name in texts.columns])
 
 
 def find_secrets(texts: DataFrame, key: str, text: str, rules: Sequence[Rule] = RULES) -> DataFrame:
     """All spans of all rules, per text.
 
-    Returns a row per input row: the key under its own name and ``found``, an
-    array of (``start``, ``rule``, ``end``) by start, then by the rules'
-    order (``rule`` is its place in ``rules``). Texts without secrets have an
-    empty array, and so have null and empty texts.
+    Returns a row per input row, repeated ones included: the key under its own
+    name and ``found``, an array of (``start``, ``rule``, ``end``) by start,
+    then by the rules' order (``rule`` is its place in ``rules``). Texts
+    without secrets have an empty array, and so have null and empty texts.
     """
+    rule_at = _looked_up(rules)
+
+    def search(place: Column) -> Column:
+        rule = rule_at(place)
+        spans = F.transform(rule_spans(rule, F.col("text")), lambda span: F.struct(
+            span["start"].alias("start"), place.alias("rule"), span["end"].alias("end")))
+        return F.when(F.rlike("text", rule["pattern"]), spans).otherwise(
+            F.array().cast("array<struct<start:int,rule:int,end:int>>"))
+
     rows = texts.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows, names = with_bits(rows, "text", rules)
-    bits = [F.col(name) for name in names]
-    none = F.array().cast("array<struct<start:int,rule:int,end:int>>")
-
-    def search(place: int, rule: Rule) -> Column:
-        matches = (is_candidate(rule, bits, rules)
-                   & F.col("text").rlike(_searchable(rule).pattern))
-        return F.when(matches, F.transform(rule_spans(rule, F.col("text")), lambda span: F.struct(
-            span["start"].alias("start"), F.lit(place).alias("rule"), span["end"].alias("end")),
-        )).otherwise(none)
-
-    found = [search(place, rule) for place, rule in enumerate(rules)]
-    return rows.select(F.col("key").alias(key), F.array_sort(F.concat(*found)).alias("found"))
+    return with_candidates(rows, rules).select(
+        F.col("key").alias(key), F.array_sort(F.flatten(F.transform("places", search))).alias("found"))
 
 
 def listed(found: Column, rules: Sequence[Rule] = RULES) -> Column:

@@ -166,11 +166,15 @@ def test_spans_equal_those_of_each_rule_run_alone(spark):
 
 
 def test_many_rules_and_many_matches(spark):
-    rules = [credentials.Rule(f"kind{i}", f"key{chr(97 + i)}{chr(97 + i)}_[0-9]+", 8) for i in range(24)]
-    rows = texts(spark, [(i, f"x keyaa_1234 {r.pattern[:5]}_{i:05d} y", None) for i, r in enumerate(rules)])
+    letters = [chr(97 + i // 26) + chr(97 + i % 26) for i in range(200)]
+    rules = [credentials.Rule(f"kind{i}", f"key{x}_[0-9]+", 8) for i, x in enumerate(letters)]
+    rows = texts(spark, [(i, f"x keyaa_1234 key{x}_{i:05d} y", None) for i, x in enumerate(letters)])
     found = {r.doc_id: {(s.rule, s.start) for s in r.found}
              for r in credentials.find_secrets(rows, "doc_id", "text", rules).collect()}
-    assert found == {i: {(0, 2), (i, 13)} for i in range(24)}
+    assert found == {i: {(0, 2), (i, 13)} for i in range(200)}
+    clean = {r.text for r in credentials.redact(rows, "text", "-", rules).collect()}
+    assert clean == {"x - - y"}
+    assert not any(r.found for r in credentials.find_secrets(rows, "doc_id", "text", ()).collect())
 
     hashes = " ".join(f"{i:020x}" for i in range(40_000))
     began = time.monotonic()
@@ -179,6 +183,16 @@ def test_many_rules_and_many_matches(spark):
     assert time.monotonic() - began < 60
 
 
+def test_lists_of_trigrams_meet_as_a_query_asks(spark):
+    rules = [credentials.Rule("both", "abc[0-9]*(defg|xyz)", 1), credentials.Rule("any", "[0-9]+", 1)]
+    held = ["ABC xyz", "abc def", "abc defg", "efg def abc", "xyz", None, "ABC xyz", ""]
+    rows = texts(spark, [(i, text, None) for i, text in enumerate(held)])
+    index = credentials.postings(rows, rules)
+    assert index.filter("trigram = 'abc'").count() == 4 and index.filter("trigram = 'efg'").count() == 2
+    found = credentials.candidates(index, rules).join(rows.withColumn("id", F.xxhash64("text")), "id")
+    assert {r.doc_id: r.places for r in found.collect()} == {0: [0], 2: [0], 3: [0], 6: [0]}
+
+
 def test_nothing_of_a_private_key_is_left(spark):
     # Made up: the lines of these keys are no keys' bytes.
     lines = ["MIIEvQ+/" * 8, "Zm9vYmFy" * 8, "c2hvcnQ="]
