@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -26,8 +26,8 @@ WORD = re.compile(r"[^\W_]+")
 SAMPLE = 20_000
 #: A term needs this many different words before it in toxic texts, so that
 #: copies of one toxic text do not make all its words abusive, and so many
-#: times the clean texts' rate. The most frequent ones are kept.
-SURROUNDINGS, TIMES, TERMS = 3, 50.0, 5_000
+#: times the clean texts' rate. All such words are terms; the sample bounds them.
+SURROUNDINGS, TIMES = 3, 50.0
 #: Words remembered by a task.
 REMEMBERED = 1 << 19
 #: States that a lexicon keeps; with thousands of terms, each has many members.
@@ -206,14 +206,14 @@ def learn_words(sample: DataFrame) -> tuple[dict[str, float], list[str]]:
     totals = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     rate = (F.col("toxic") / max(totals[0] or 0, 1)) / ((F.col("clean") + 0.5) / max(totals[1] or 0, 1))
     terms = (counts.withColumn("weight", F.log(rate))
-             .filter((F.col("surroundings") >= SURROUNDINGS) & (rate >= TIMES))
-             .orderBy(F.desc("toxic"), "word").limit(TERMS))
-    found = {row["word"]: row["weight"] for row in terms.collect()}
+             .filter((F.col("surroundings") >= SURROUNDINGS) & (rate >= TIMES)))
+    found = {row["word"]: row["weight"] for row in sorted(terms.collect())}
 
     @F.pandas_udf("boolean")
-    def is_near(part: pd.Series) -> pd.Series:
+    def is_near(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         lexicon = Lexicon(found)
-        return part.map(lambda word: lexicon.match(word)[0] == 2)
+        for part in parts:
+            yield part.map(lambda word: lexicon.match(word)[0] == 2)
 
     near = counts.filter("clean > 0").select("word").filter(is_near("word"))
     return found, sorted(row["word"] for row in near.collect())
@@ -247,25 +247,27 @@ def train(texts: DataFrame, key: str, text: str, labels: DataFrame, label: str,
     rows = written(labelled_sample(texts, key, text, labels, label, may_learn, sample)
                    .withColumn("fits", F.xxhash64(F.lit("fits"), "key") % 2 == 0), "toxicity-sample")
 
-    def weigher(sample: DataFrame) -> Callable[[pd.Series], np.ndarray]:
+    def weigher(sample: DataFrame) -> Callable[[Iterator[pd.Series]], Iterator[np.ndarray]]:
         terms, ordinary = learn_words(sample)
 
-        def weigh(part: pd.Series) -> np.ndarray:
-            known = Known(Lexicon(terms), ordinary)
-            found = []
-            for value in part:
-                if len(known) > REMEMBERED:
-                    known.clear()
-                found.append(weigh_matches(value, known))
-            return np.array(found).reshape(-1, 4)
+        def weigh(parts: Iterator[pd.Series]) -> Iterator[np.ndarray]:
+            known = Known(Lexicon(terms), ordinary)  # once a task
+            for part in parts:
+                found = []
+                for value in part:
+                    if len(known) > REMEMBERED:
+                        known.clear()
+                    found.append(weigh_matches(value, known))
+                yield np.array(found).reshape(-1, 4)
 
         return weigh
 
     half = weigher(rows.filter(~F.col("fits")))
 
     @F.pandas_udf("array<double>")
-    def weighed(part: pd.Series) -> pd.Series:
-        return pd.Series(list(half(part)))
+    def weighed(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for found in half(parts):
+            yield pd.Series(list(found))
 
     examples = (rows.filter("fits").select("key", weighed("text").alias("found"), "label").toPandas()
                 .sort_values("key", kind="stable"))
@@ -274,7 +276,8 @@ def train(texts: DataFrame, key: str, text: str, labels: DataFrame, label: str,
     whole = weigher(rows)
 
     @F.pandas_udf("double")
-    def score(part: pd.Series) -> pd.Series:
-        return pd.Series(1 / (1 + np.exp(-np.clip(whole(part) @ weights[:-1] + weights[-1], -500, 500))))
+    def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for found in whole(parts):
+            yield pd.Series(1 / (1 + np.exp(-np.clip(found @ weights[:-1] + weights[-1], -500, 500))))
 
     return lambda column: score(F.coalesce(column, F.lit("")))
