@@ -84,7 +84,9 @@ def duplicate_customers(tables: SalesTables, max_edits: int = 1) -> DataFrame:
     punctuation, and pair up when at most ``max_edits`` insertions, deletions
     or replacements apart, if the countries agree or one is missing. Each
     different name is compared once, and only with names that share a
-    shortened form, however many customers carry it.
+    shortened form, however many customers carry it. Names have many times
+    their own size in shortened forms, which Spark's estimates leave out: these
+    are merged, so that no machine has to hold all of them.
 
     Columns: customer_a (the lesser number), name_a, customer_b, name_b, edits.
     """
@@ -97,7 +99,7 @@ def duplicate_customers(tables: SalesTables, max_edits: int = 1) -> DataFrame:
     others = forms.select(F.col("name").alias("other"), "form")
     edits = F.levenshtein("name", "other")
     near = (
-        forms.join(others, "form").where("name < other").select("name", "other").distinct()
+        forms.join(others.hint("merge"), "form").where("name < other").select("name", "other").distinct()
         .withColumn("edits", edits).where(F.col("edits") <= max_edits)
         .unionByName(names.select("name", F.col("name").alias("other"), F.lit(0).alias("edits")))
     )

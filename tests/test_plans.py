@@ -70,6 +70,11 @@ def test_receipts_aggregate_payments_before_joining(tables):
     assert re.search(r"HashAggregate[^\n]*\nInput[^\n]*\nKeys \[1\]: \[customerNumber", text)
 
 
+def test_shortened_names_are_merged_not_broadcast(tables):
+    text = physical(plans.duplicate_customers(tables))
+    assert re.search(r"SortMergeJoin[^\n]*\nLeft keys \[1\]: \[form#", text)
+
+
 SKEW_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
