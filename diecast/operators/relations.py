@@ -16,6 +16,10 @@ from diecast.sources.schemas import SCHEMAS
 from diecast.sources.tables import SalesTables
 
 
+#: Rows that a task gets, about, when a large table is dealt out by a key.
+ROWS_PER_TASK = 500_000
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, which may hold dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
@@ -138,10 +142,28 @@ def rows_at_extreme(df: DataFrame, column: str, which: str = "max") -> DataFrame
     return df.where(F.col(column) == df.agg(agg).scalar())
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks to deal ``rows`` out to.
+
+    A task's share, and the memory that it takes, stays the same however
+    large the table grows. Counting the rows of a Parquet table reads no
+    more than the files' footers.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, 1 + rows.count() // ROWS_PER_TASK)
+
+
+def by_order(lines: DataFrame, *others: DataFrame) -> list[DataFrame]:
+    """``lines`` and ``others`` dealt out by order number, to as many tasks
+    as the lines need: joins and sums per order take no further shuffle."""
+    tasks = tasks_for(lines)
+    return [rows.repartition(tasks, "orderNumber") for rows in (lines, *others)]
+
+
 def lines_once(lines: DataFrame) -> DataFrame:
     """``lines`` without copies, which are equal in order and product.
 
     The lines are dealt out by order, in which copies meet as well: what
     follows per order, a sum or a join, takes no further shuffle.
     """
-    return lines.repartition("orderNumber").dropDuplicates(["orderNumber", "productCode"])
+    return by_order(lines)[0].dropDuplicates(["orderNumber", "productCode"])

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from diecast.operators.relations import column
+from diecast.operators.relations import column, tasks_for
 from diecast.sources.output import replace_folder
 from diecast.sources.schemas import KEYS
 from diecast.sources.tables import SalesTables
@@ -23,32 +23,35 @@ def table_changes(before: DataFrame, now: DataFrame, keys: tuple[str, ...]) -> D
     those of ``now``: one that is new was null before, one that is gone is
     left out.
 
-    Both exports meet in one grouping by key, which merges the copies of a
-    key before they are shuffled.
+    Both exports meet in one shuffle by key. Each row is sent once, its key
+    apart from its other values, to as many tasks as let each of them sort its
+    share in memory.
     """
     types = {field.name: field.dataType for field in now.schema}
+    values = [name for name in types if name not in keys]
 
-    def row(known: list[str]) -> Column:
-        return F.struct(*(
-            (column(name) if name in known else F.lit(None).cast(kind)).alias(name) for name, kind in types.items()))
+    def rows(export: DataFrame, is_new: bool) -> DataFrame:
+        known = (column(name) if name in export.columns else F.lit(None).cast(types[name]) for name in values)
+        return export.select(
+            F.struct(*map(column, keys)).alias("key"), F.lit(is_new).alias("is_new"),
+            F.struct(*(value.alias(name) for value, name in zip(known, values))).alias("values"))
 
-    key, none = F.struct(*map(column, keys)), F.lit(None)
     new, old = F.col("new"), F.col("old")
     versions = (
-        now.select(key.alias("key"), row(now.columns).alias("new"), none.alias("old"))
-        .union(before.select(key, none, row(before.columns)))
-        .groupBy("key").agg(F.min("new").alias("new"), F.min("old").alias("old"))
+        rows(now, True).union(rows(before, False))
+        .repartition(2 * tasks_for(now), "key")
+        .groupBy("key").agg(F.min(F.when(F.col("is_new"), F.col("values"))).alias("new"),
+                            F.min(F.when(~F.col("is_new"), F.col("values"))).alias("old"))
     )
     differing = F.array_compact(F.array(*(
-        F.when(~new.getField(name).eqNullSafe(old.getField(name)), F.lit(name)) for name in types)))
-    key_alone = F.struct(*(
-        (F.col("key").getField(name) if name in keys else none.cast(kind)).alias(name) for name, kind in types.items()))
+        F.when(~new.getField(name).eqNullSafe(old.getField(name)), F.lit(name)) for name in values)))
+    row = F.struct(*((F.col("key") if name in keys else new).getField(name).alias(name) for name in types))
     return versions.where(~new.eqNullSafe(old)).select(
         F.array(*(F.col("key").getField(name).cast("string") for name in keys)).alias("key_values"),
         F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed").alias("change"),
         F.when(new.isNotNull() & old.isNotNull(), differing)
         .otherwise(F.array().cast("array<string>")).alias("changed_columns"),
-        F.coalesce(new, key_alone).alias("row"),
+        row.alias("row"),
     )
 
 

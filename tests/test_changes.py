@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from diecast.operators import relations
 from diecast.plans.changes import apply_changes, export_changes, table_changes
 from diecast.plans.segments import customer_segments
 from diecast.sources.schemas import KEYS
@@ -39,6 +40,16 @@ def test_rows_added_removed_and_changed(spark):
     assert listed(table_changes(before, before, keys)) == {}
 
 
+def test_rows_are_sent_once_and_to_more_tasks_as_they_grow(spark, monkeypatch, capsys):
+    monkeypatch.setattr(relations, "ROWS_PER_TASK", 10)
+    now = spark.range(1000).selectExpr("id", "id % 7 AS value")
+    table_changes(now.where("id % 3 = 0"), now, ("id",)).explain()
+    text = capsys.readouterr().out
+    assert text.count("Exchange") == 1 and ", 202), REPARTITION_BY_NUM" in text
+    # Rows are sorted after the shuffle only.
+    assert "Sort" not in text[text.index("Exchange"):]
+
+
 def test_a_column_may_be_new_or_gone(spark):
     before = spark.createDataFrame([(1, "x"), (2, "y")], "id long, old string")
     now = spark.createDataFrame([(1, None), (2, 7)], "id long, new int")
