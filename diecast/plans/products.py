@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from diecast.functions.text import text_contains
-from diecast.operators.relations import column, rows_at_extreme
+from diecast.operators.relations import by_order, column, lines_once, rows_at_extreme
 from diecast.sources.tables import SalesTables
 
 
@@ -87,13 +87,11 @@ def sales_by_product_line(tables: SalesTables) -> DataFrame:
 
     Columns: product_line, year, order_lines, units, revenue.
     """
-    lines = tables.orderdetails.select(
-        "orderNumber", "productCode", "quantityOrdered", "priceEach"
-    ).join(
+    lines, orders = by_order(
+        tables.orderdetails.select("orderNumber", "productCode", "quantityOrdered", "priceEach"),
         tables.customer_orders.select("orderNumber", F.year("orderDate").alias("year")),
-        "orderNumber",
     )
-    once = lines.groupBy("orderNumber", "productCode", "year").agg(
+    once = lines.join(orders, "orderNumber").groupBy("orderNumber", "productCode", "year").agg(
         F.first("quantityOrdered").alias("units"), F.first("priceEach").alias("price")
     )
     per_product = once.groupBy("productCode", "year").agg(

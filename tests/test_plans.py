@@ -9,6 +9,7 @@ import re
 import pytest
 
 from diecast import plans
+from diecast.operators import relations
 from diecast.plans.clauses import CLAUSES
 from diecast.sources.tables import load_tables
 
@@ -75,6 +76,20 @@ def test_shortened_names_are_merged_not_broadcast(tables):
     assert re.search(r"SortMergeJoin[^\n]*\nLeft keys \[1\]: \[form#", text)
 
 
+@pytest.mark.parametrize("report", [
+    plans.sales_by_product_line,
+], ids=lambda report: report.__name__)
+def test_a_task_gets_no_more_order_lines_as_they_grow(tables, monkeypatch, report):
+    monkeypatch.setattr(relations, "ROWS_PER_TASK", 1000)
+    text = physical(report(tables))
+    tasks = 1 + tables.orderdetails.count() // 1000
+    assert tasks > 50
+    assert re.search(rf"hashpartitioning\(orderNumber#\d+L, {tasks}\), REPARTITION_BY_NUM", text)
+    # Nothing is gathered before the lines are dealt out.
+    first = re.search(r"Scan parquet \n.*?orderdetails\.parquet.*?\) Exchange", text, re.S).group()
+    assert "Aggregate" not in first and "Sort" not in first
+
+
 SKEW_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
