@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from diecast.functions.money import TOTAL_TYPE
-from diecast.operators.relations import lines_once
+from diecast.operators.relations import by_order, lines_once, tasks_for
 from diecast.sources.tables import SalesTables
 
 #: Months of past demand that a forecast averages.
 PAST_MONTHS = 12
+#: Shares into which the orders of each product are split.
+SHARES = 32
 
 
 def sales_facts(tables: SalesTables) -> DataFrame:
@@ -79,7 +81,8 @@ def products_bought_together(tables: SalesTables, min_orders: int = 50) -> DataF
 
     ``lift`` says how many times more often than by chance. A pair cannot be
     more frequent than its parts, so rare products leave before orders are
-    paired with themselves.
+    paired with themselves. The orders of a product are looked at in shares,
+    so that one that most orders hold does not come to a single task.
 
     Columns: code_a, name_a, code_b, name_b, orders_together, lift.
     """
@@ -89,7 +92,13 @@ def products_bought_together(tables: SalesTables, min_orders: int = 50) -> DataF
         held.where(F.col("productCode").isNotNull()).groupBy("productCode")
         .agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") > min_orders)
     )
-    held = held.join(frequent.select("productCode"), "productCode", "left_semi")
+    tasks, spread = tasks_for(tables.orderdetails), ("productCode", "share")
+    shares = frequent.select("productCode", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"))
+    held = (
+        held.withColumn("share", F.pmod(F.hash("orderNumber"), F.lit(SHARES))).repartition(tasks, *spread)
+        .join(shares.repartition(tasks, *spread), list(spread), "left_semi")
+        .repartition(tasks, "orderNumber")
+    )
     pairs = (
         held.select("orderNumber", F.col("productCode").alias("code_a"))
         .join(held.select("orderNumber", F.col("productCode").alias("code_b")), "orderNumber")
