@@ -60,9 +60,9 @@ def demand_forecast(tables: SalesTables, start: dt.date = dt.date(2005, 10, 1))
     recent = tables.customer_orders.where(
         (F.col("orderDate") >= first) & (F.col("orderDate") < F.lit(start))
     ).select("orderNumber")
+    lines, recent = by_order(tables.orderdetails.select("orderNumber", "productCode", "quantityOrdered"), recent)
     sold = (
-        tables.orderdetails.select("orderNumber", "productCode", "quantityOrdered")
-        .join(recent, "orderNumber", "left_semi")
+        lines.join(recent, "orderNumber", "left_semi")
         .dropDuplicates(["orderNumber", "productCode"])
         .groupBy("productCode")
         .agg((F.sum("quantityOrdered") / PAST_MONTHS).alias("average"))
