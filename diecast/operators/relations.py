@@ -107,17 +107,17 @@ def orders_with_line(
     """Order numbers with at least one line of a product line (case- and
     accent-blind on the line name).
 
-    ``among`` (a DataFrame with ``orderNumber``) restricts the order lines
-    looked at first, so a selective set of orders (say, one month) keeps
-    the largest table from being scanned into a shuffle whole.
+    ``among`` (a DataFrame with ``orderNumber``) restricts the orders. The
+    products of a line are few, so other lines leave where they are read,
+    before the rest meets those orders.
     """
     line_products = tables.products.where(text_equals("productLine", line)).select(
         "productCode"
     )
-    lines = tables.orderdetails.select("orderNumber", "productCode")
+    lines = tables.orderdetails.select("orderNumber", "productCode").join(line_products, "productCode", "left_semi")
     if among is not None:
         lines = lines.join(among.select("orderNumber"), "orderNumber", "left_semi")
-    return key_set(lines.join(line_products, "productCode", "left_semi"), "orderNumber")
+    return key_set(lines, "orderNumber")
 
 
 def sort_small(df: DataFrame, *order) -> DataFrame:

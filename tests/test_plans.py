@@ -92,6 +92,12 @@ def test_a_task_gets_no_more_order_lines_as_they_grow(tables, monkeypatch, repor
     assert "Aggregate" not in first and "Sort" not in first
 
 
+def test_lines_of_other_products_leave_before_they_meet_orders(tables):
+    text = physical(plans.product_line_buyers(tables))
+    products, orders = text.index("keys [1]: [productCode#"), text.index("keys [1]: [orderNumber#")
+    assert products < orders
+
+
 SKEW_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
