@@ -26,17 +26,16 @@ def costliest_products(tables: SalesTables) -> DataFrame:
 def frequently_ordered_products(tables: SalesTables, min_orders: int = 50) -> DataFrame:
     """Products in strictly more than ``min_orders`` distinct orders, most first.
 
-    The distinct count runs on order lines before the join: Spark first
-    deduplicates (product, order) pairs, shuffled on both columns, so the
-    product that sits in half of all orders spreads over every task; only
-    one row per product then meets ``products``. Order lines of unknown
-    products are dropped by the join.
+    Order lines are counted before the join. They are dealt out by order,
+    where repeated lines meet and count once, so the product that sits in
+    half of all orders spreads over every task; only one row per product
+    then meets ``products``. Order lines of unknown products are dropped by
+    the join.
 
     Columns: name, code, num_of_orders.
     """
-    counts = tables.orderdetails.groupBy("productCode").agg(
-        F.count_distinct("orderNumber").alias("num_of_orders")
-    )
+    held = lines_once(tables.orderdetails.select("orderNumber", "productCode"))
+    counts = held.groupBy("productCode").agg(F.count("orderNumber").alias("num_of_orders"))
     products = tables.products.select("productCode", "productName")
     if min_orders >= 0:
         ranked = products.join(

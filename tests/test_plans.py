@@ -80,6 +80,7 @@ def test_shortened_names_are_merged_not_broadcast(tables):
     plans.sales_by_product_line,
     plans.products_bought_together,
     plans.demand_forecast,
+    plans.frequently_ordered_products,
 ], ids=lambda report: report.__name__)
 def test_a_task_gets_no_more_order_lines_as_they_grow(tables, monkeypatch, report):
     monkeypatch.setattr(relations, "ROWS_PER_TASK", 1000)
